@@ -11,6 +11,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 # Negation cues, as they look after normalization (apostrophes removed).
 NEGATION_CUES = ["not", "no", "never", "isnt", "arent", "wasnt", "werent", "dont", "doesnt",
@@ -129,7 +130,7 @@ def porter_step1(word: str) -> str:
     return w
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _stem_udf(words: pd.Series) -> pd.Series:
     return words.map(porter_step1)
 

@@ -279,3 +279,18 @@ def corpus_merge(spark: SparkSession, base_dir: str,
     final = spark.read.parquet(f"{folder}/v1")
     reachable = _reachable(spark, base_dir, pages).select(*PAGE_KEY)
     return final.join(reachable, PAGE_KEY, "left_semi").select(*MERGE_COLUMNS)
+
+
+def php_strip_tags_exact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review title and body cleaned with the character-level PHP-style tag stripper."""
+    from filmtone.functions import markup
+    from filmtone.functions import text as T
+
+    def clean(col):
+        trimmed = F.btrim(col, F.lit(T.MARKUP_TRIM_CHARS))
+        stripped = markup.strip_tags_php(T.decode_entities(trimmed))
+        return T.collapse_whitespace(F.replace(stripped, F.lit('"'), F.lit("'")))
+
+    blocks = review_blocks(spark, base_dir)
+    return blocks.select("page_id", "pos", clean(X.title_html(F.col("header"))).alias("title"),
+                         clean(F.col("body_html")).alias("body"))
