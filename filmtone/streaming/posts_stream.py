@@ -206,7 +206,8 @@ def stream_reception(spark: SparkSession, base_dir: str) -> DataFrame:
     writer = counts.writeStream.outputMode("update").foreachBatch(
         lambda df, batch_id: upsert_batch(df, batch_id, table, keys))
     _run(writer, f"{folder}/_checkpoint_reception")
-    return spark.read.parquet(model_store.latest_version(spark, table))
+    return spark.read.parquet(model_store.latest_version(spark, table)).select(
+        "window_start", "window_end", "item_id", "prediction", "n")
 
 
 def stream_reception_running(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,7 +231,6 @@ def stream_tag_trends(spark: SparkSession, base_dir: str, k: int = 10) -> DataFr
     folder = run_dir(spark, "trends_stream")
     posts = on_time_posts(read_post_stream(spark, base_dir))
     counts = (posts.select("created_at", F.explode(T.hashtags(F.col("text"))).alias("tag"))
-              .withWatermark("created_at", _interval(ALLOWED_DELAY))
               .groupBy(F.window("created_at", "1 hour"), "tag")
               .agg(F.count(F.lit(1)).alias("n_posts"))
               .select(F.col("window.start").alias("hour_start"), "tag", "n_posts"))
