@@ -118,9 +118,6 @@ def corpus_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     (the vocabulary is exactly the set of terms with a document frequency).
     """
     docs = _docs(spark, base_dir)
-    per_doc = docs.agg(F.count(F.lit(1)).alias("n_docs"),
-                       F.sum(F.size("tokens")).cast("bigint").alias("n_tokens"),
-                       F.count_distinct("doc_id").alias("distinct_ids"))
     n_docs = docs.agg(F.count(F.lit(1))).scalar()
     df = FE.doc_frequency(docs)
     per_term = df.agg(
@@ -130,9 +127,11 @@ def corpus_stats(spark: SparkSession, base_dir: str) -> DataFrame:
                        True)).alias("n_frequent"),
         F.coalesce(F.max(F.when(F.col("term") == "", F.col("df"))), F.lit(0))
         .cast("bigint").alias("empty_term_df"))
-    return per_doc.join(per_term, how="inner").select(
-        "n_docs", F.coalesce("n_tokens", F.lit(0)).cast("bigint").alias("n_tokens"),
-        "n_postings", "vocabulary_size", "n_frequent", "empty_term_df", "distinct_ids")
+    n_tokens = docs.agg(F.coalesce(F.sum(F.size("tokens")), F.lit(0)).cast("bigint")).scalar()
+    distinct_ids = docs.agg(F.count_distinct("doc_id")).scalar()
+    return per_term.select(n_docs.alias("n_docs"), n_tokens.alias("n_tokens"), "n_postings",
+                           "vocabulary_size", "n_frequent", "empty_term_df",
+                           distinct_ids.alias("distinct_ids"))
 
 
 def approx_vocabulary_size(spark: SparkSession, base_dir: str) -> DataFrame:
