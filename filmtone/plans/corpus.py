@@ -1,7 +1,7 @@
 """Jobs that turn stored listing and review pages into the review corpus.
 
-The original crawler fetched pages one by one; here every page is already
-stored, so each crawl step becomes a join or an aggregate over the stored
+Pages are fetched and stored by a separate collector; here every page is
+already stored, so each crawl step becomes a join or an aggregate over the stored
 pages: listing links give the movies, pagination links give a graph walked
 breadth-first, and the latest successful fetch of each reachable page yields
 its reviews.

@@ -30,7 +30,7 @@ def review_file_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_file_scan_compat(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Id, label and raw title as the original trainer split them."""
+    """Id, label and raw title read in compatible mode (split on every ';')."""
     return scan_reviews_compat(tables.review_lines(spark, base_dir))
 
 
@@ -314,7 +314,7 @@ def prediction_report(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("post_id", T.result_line(F.col("text"), F.col("prediction")).alias("line")))
 
 
-#: The three phrases the original program scores after training.
+#: The three phrases of the fixed report printed after training.
 REPORT_PHRASES = ["the worst movie ever", "terrible boring but great on the other hand",
                   "pure awesome"]
 

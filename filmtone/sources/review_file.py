@@ -9,8 +9,8 @@ bad line can be reported with its file and line number.  Two readers exist:
 
 * :func:`scan_reviews` honours quotes and sets bad lines aside
   (:func:`bad_lines`), or fails the job on the first one in strict mode.
-* :func:`scan_reviews_compat` splits on every ``;`` and ignores quotes, as the
-  original trainer did, so a title holding ``;`` is cut there.
+* :func:`scan_reviews_compat` splits on every ``;`` and ignores quotes (the
+  legacy reading), so a title holding ``;`` is cut there.
 
 Both are narrow projections: no shuffle, fully code-generated.
 """
@@ -104,7 +104,7 @@ def bad_lines(lines: DataFrame) -> DataFrame:
 
 
 def scan_reviews_compat(lines: DataFrame, strict: bool = False) -> DataFrame:
-    """Id, label and raw title exactly as the original trainer reads them.
+    """Id, label and raw title exactly as the legacy split-on-every-';' reader gives them.
 
     Every ``;`` splits, quotes are ordinary characters and trailing empty
     pieces are dropped.  Lines that are not good are left out, or fail the job
