@@ -209,6 +209,48 @@ ITEM_RATING_SUMMARY_SQL = (
     "FROM reviews GROUP BY item_id")
 
 
+DOC_COUNT_SQL = (f"WITH {REVIEW_ROWS_CTE}\n"
+                 "SELECT count(*) AS n_docs, count(*) * 0.05e0 AS threshold FROM tok")
+
+POSTINGS_SQL = (f"WITH {REVIEW_ROWS_CTE}\n"
+                "SELECT DISTINCT unnest(tokens) AS term, doc_id FROM tok")
+
+FREQUENT_TERMS_SQL = (f"WITH {REVIEW_ROWS_CTE},\n"
+                      "dfs AS (SELECT term, count(DISTINCT doc_id) AS df FROM "
+                      "(SELECT doc_id, unnest(tokens) AS term FROM tok) GROUP BY term)\n"
+                      "SELECT term, df FROM dfs WHERE df > 0.05e0 * (SELECT count(*) FROM tok)")
+
+RATED_ONLY_SQL = (f"WITH {REVIEW_ROWS_CTE}\n"
+                  "SELECT file_name, line_no, doc_id, text, label FROM docs WHERE label <> 0")
+
+EMPTY_DOCUMENTS_SQL = (f"WITH {REVIEW_ROWS_CTE}\n"
+                       "SELECT file_name, line_no, doc_id, label, len(tokens)::INTEGER AS n_tokens "
+                       "FROM tok WHERE len(list_filter(tokens, lambda t: t <> '')) = 0")
+
+PAGE_URLS_SQL = r"""
+SELECT item_id, page_offset,
+       any_value(replace(replace('http://www.filmreviews.example/title/#id/reviews?start=#offset',
+                                 '#id', item_id), '#offset', CAST(page_offset AS VARCHAR)))
+         AS built_url,
+       bool_and(url = replace(replace(
+         'http://www.filmreviews.example/title/#id/reviews?start=#offset', '#id', item_id),
+         '#offset', CAST(page_offset AS VARCHAR))) AS matches
+FROM review_pages GROUP BY item_id, page_offset"""
+
+PAGE_OFFSETS_SQL = r"""
+WITH ok AS (SELECT * FROM review_pages WHERE status = 200 AND html IS NOT NULL),
+latest AS (
+  SELECT item_id, page_offset, html,
+         row_number() OVER (PARTITION BY item_id, page_offset
+                            ORDER BY fetched_at DESC, page_id DESC) AS r
+  FROM ok
+)
+SELECT DISTINCT item_id, page_offset,
+       CAST(unnest(regexp_extract_all(html,
+         '<a title="\d+" href="reviews\?start=(\d+)">\[\d+\]</a>', 1)) AS INTEGER) AS next_offset
+FROM latest WHERE r = 1"""
+
+
 def statements() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -229,4 +271,11 @@ def statements() -> dict[str, str]:
         "latest_page_fetch": LATEST_PAGE_FETCH_SQL,
         "late_posts": LATE_POSTS_SQL,
         "item_rating_summary": ITEM_RATING_SUMMARY_SQL,
+        "doc_count": DOC_COUNT_SQL,
+        "postings": POSTINGS_SQL,
+        "frequent_terms": FREQUENT_TERMS_SQL,
+        "rated_only": RATED_ONLY_SQL,
+        "empty_documents": EMPTY_DOCUMENTS_SQL,
+        "page_urls": PAGE_URLS_SQL,
+        "page_offsets": PAGE_OFFSETS_SQL,
     }
