@@ -251,6 +251,57 @@ SELECT DISTINCT item_id, page_offset,
 FROM latest WHERE r = 1"""
 
 
+TERM_LIKELIHOODS_SQL = (
+    f"WITH {REVIEW_ROWS_CTE},\n"
+    "train AS (SELECT * FROM tok),\n"
+    "classes AS (SELECT label, sum(len(tokens)) AS t_c FROM train GROUP BY label),\n"
+    "tc AS (SELECT label, t AS term, count(*) AS n FROM "
+    "(SELECT label, unnest(tokens) AS t FROM train) GROUP BY ALL),\n"
+    "vocab AS (SELECT DISTINCT term FROM tc),\n"
+    "v AS (SELECT count(*) AS v FROM vocab)\n"
+    "SELECT c.label, w.term, coalesce(tc.n, 0) AS n,\n"
+    "  ln((coalesce(tc.n, 0) + 1.0) / (c.t_c + v.v)) AS log_theta\n"
+    "FROM classes c CROSS JOIN vocab w CROSS JOIN v\n"
+    "LEFT JOIN tc ON tc.label = c.label AND tc.term = w.term")
+
+TAG_MENTIONS_SQL = r"""
+WITH posts1 AS (
+  SELECT post_id, arg_min_null(text, received_at) AS text, min(created_at) AS created_at,
+         arg_min(user_id, received_at) AS user_id
+  FROM posts GROUP BY post_id
+),
+tags AS (
+  SELECT tag_id, item_id, track_from, track_to,
+         lower(regexp_replace(regexp_replace(tag, '^\s+|\s+$', '', 'g'), '^#', '')) AS g
+  FROM tracked_tags
+),
+hashtags AS (
+  SELECT DISTINCT post_id, user_id, created_at,
+         lower(unnest(regexp_extract_all(coalesce(text, ''), '#([\p{L}\p{Nd}_]+)', 1))) AS g
+  FROM posts1
+),
+hits AS (
+  SELECT t.tag_id, h.post_id, h.user_id, h.created_at
+  FROM tags t JOIN hashtags h ON h.g = t.g
+  WHERE t.track_from <= h.created_at AND (t.track_to IS NULL OR h.created_at < t.track_to)
+)
+SELECT t.tag_id, t.item_id, count(DISTINCT h.post_id) AS n_posts,
+       count(DISTINCT h.user_id) AS n_users, min(h.created_at) AS first_seen,
+       max(h.created_at) AS last_seen
+FROM tags t LEFT JOIN hits h USING (tag_id) GROUP BY t.tag_id, t.item_id"""
+
+REVIEW_BLOCKS_SQL = r"""
+WITH ok AS (SELECT page_id, html FROM review_pages WHERE status = 200 AND html IS NOT NULL),
+m AS (
+  SELECT page_id,
+         regexp_extract_all(html, '<hr[^>]+>[\w\W]*?<div>([\w\W]*?)</div>[\w\W]*?<p>([\w\W]*?)</p>', 1) AS h,
+         regexp_extract_all(html, '<hr[^>]+>[\w\W]*?<div>([\w\W]*?)</div>[\w\W]*?<p>([\w\W]*?)</p>', 2) AS b
+  FROM ok
+)
+SELECT page_id, (k - 1)::INTEGER AS pos, h[k] AS header, b[k] AS body_html
+FROM m, range(1, len(h) + 1) AS r(k)"""
+
+
 def statements() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -278,4 +329,7 @@ def statements() -> dict[str, str]:
         "empty_documents": EMPTY_DOCUMENTS_SQL,
         "page_urls": PAGE_URLS_SQL,
         "page_offsets": PAGE_OFFSETS_SQL,
+        "term_likelihoods": TERM_LIKELIHOODS_SQL,
+        "tag_mentions": TAG_MENTIONS_SQL,
+        "review_blocks": REVIEW_BLOCKS_SQL,
     }
