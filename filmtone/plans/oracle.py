@@ -302,6 +302,32 @@ SELECT page_id, (k - 1)::INTEGER AS pos, h[k] AS header, b[k] AS body_html
 FROM m, range(1, len(h) + 1) AS r(k)"""
 
 
+CLASSIFY_POSTS_SQL = (
+    f"WITH {REVIEW_ROWS_CTE},\n"
+    "posts1 AS (SELECT post_id, arg_min_null(text, received_at) AS text,\n"
+    "  min(created_at) AS created_at FROM posts GROUP BY post_id),\n"
+    "tags AS (SELECT item_id, track_from, track_to,\n"
+    "  lower(regexp_replace(regexp_replace(tag, '^\\s+|\\s+$', '', 'g'), '^#', '')) AS g\n"
+    "  FROM tracked_tags),\n"
+    "hashtags AS (SELECT DISTINCT post_id, created_at,\n"
+    "  lower(unnest(regexp_extract_all(coalesce(text, ''), '#([\\p{L}\\p{Nd}_]+)', 1))) AS g\n"
+    "  FROM posts1),\n"
+    "pairs AS (SELECT DISTINCT h.post_id, t.item_id, h.created_at FROM tags t\n"
+    "  JOIN hashtags h ON h.g = t.g\n"
+    "  WHERE t.track_from <= h.created_at\n"
+    "    AND (t.track_to IS NULL OR h.created_at < t.track_to)),\n"
+    "pdocs AS (SELECT post_id, regexp_replace(lower(regexp_replace(coalesce(text, ''),\n"
+    "  '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g')), '[^a-z0-9 ]', '', 'g') AS n\n"
+    "  FROM posts1 WHERE post_id IN (SELECT post_id FROM pairs)),\n"
+    "train AS (SELECT * FROM tok),\n"
+    "test AS (SELECT post_id AS key1, NULL::INTEGER AS key2,\n"
+    "  CASE WHEN n = '' THEN [''] WHEN rtrim(n) = '' THEN []::VARCHAR[]\n"
+    "       ELSE string_split(rtrim(n), ' ') END AS tokens FROM pdocs),\n"
+    f"{NB_MODEL_CTE}\n"
+    "SELECT p.post_id, p.item_id, p.created_at, b.prediction, b.score\n"
+    "FROM pairs p JOIN best b ON b.key1 = p.post_id AND b.r = 1")
+
+
 def statements() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -332,4 +358,5 @@ def statements() -> dict[str, str]:
         "term_likelihoods": TERM_LIKELIHOODS_SQL,
         "tag_mentions": TAG_MENTIONS_SQL,
         "review_blocks": REVIEW_BLOCKS_SQL,
+        "classify_posts": CLASSIFY_POSTS_SQL,
     }
