@@ -151,6 +151,14 @@ def _best_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              "n_equal": pa.array(n_equal, pa.int64()), "item_words": batch["item_words"]})
 
 
+def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that share no passage with the benchmark."""
+    key = F.xxhash64("text")  # not doc_id, which can be null or repeated
+    found = find_overlaps(documents.select(key.alias("doc_id"), "text"), benchmark)
+    found = found.select(F.col("doc_id").alias("_key")).distinct().checkpoint()
+    return documents.withColumn("_key", key).join(found, "_key", "left_anti").select(*documents.columns)
+
+
 def benchmark_overlaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Passages of the ``benchmark`` table in the ``documents`` table."""
     return find_overlaps(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
