@@ -37,6 +37,8 @@ BANDS, BINS_PER_BAND = 48, 6
 _BINS = BANDS * BINS_PER_BAND
 #: Size of the bit table that tells which texts to read again.
 _TABLE_BITS = 22
+#: 64-bit integers in the sketch of a set.
+_SKETCH = 8
 
 
 def shingle_sets(data, offsets, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,8 +105,16 @@ def _set_keys(bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64)
 
 
+def _sketches(bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Parities of 512 classes of shingles: sets that differ in d shingles differ in at most d bits."""
+    bits = 64 * _SKETCH
+    at = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds)) * bits + (hashes % np.uint64(bits)).astype(np.int64)
+    odd = np.bincount(at, minlength=(len(bounds) - 1) * bits) % 2
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, _SKETCH)
+
+
 def _sets_of(documents: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """(node, shingles) of the ``wanted`` (doc_id, node).
+    """(node, shingles, sketch) of the ``wanted`` (doc_id, node).
 
     A bit table of the wanted ids, of fixed size, keeps most other texts from
     being split and moved again; the join that follows is exact.
@@ -122,15 +132,17 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame
                 bounds, hashes = shingle_sets(data, offsets, shingle)
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].slice(first, len(offsets) - 1), "node": _set_keys(bounds, hashes),
-                    "shingles": pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64))})
+                    "shingles": pa.ListArray.from_arrays(bounds.astype(np.int32), hashes.view(np.int64)),
+                    "sketch": list(_sketches(bounds, hashes))})
 
     rows = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
-    return (rows.mapInArrow(scan, "doc_id long, node long, shingles array<long>")
-            .join(wanted, ["doc_id", "node"]).dropDuplicates(["node"]).select("node", "shingles"))
+    return (rows.mapInArrow(scan, "doc_id long, node long, shingles array<long>, sketch array<long>")
+            .join(wanted, ["doc_id", "node"]).dropDuplicates(["node"]).select("node", "shingles", "sketch"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough, by their full sets."""
+    sets = sets.select("node", "shingles")
     both = (pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
             .withColumn("shared", F.size(F.array_intersect("of_a", "of_b"))))
     union = F.size("of_a") + F.size("of_b") - F.col("shared")
@@ -161,20 +173,26 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
 
     Two sets that share PERCENT of their union also share one of their rarest
     shingles, so only those are joined.  What sets a document apart from its
-    group is rare, so most strangers in a group of copies meet nobody.
+    group is rare, so most strangers in a group of copies meet nobody.  Sketches
+    rule out most of the others before a pair is made.
     """
-    held = nodes.join(sets, "node").select("node", "component", F.size("shingles").alias("size"), "shingles").checkpoint()
+    sketch = [f"s{i}" for i in range(_SKETCH)]
+    held = nodes.join(sets, "node").withColumn("size", F.size("shingles")).checkpoint()
     rows = held.select("node", "component", "size", F.explode("shingles").alias("shingle"))
     counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), (F.min("component") < F.max("component")).alias("mixed"))
     rarest = F.sort_array(F.collect_list(F.struct("n", "shingle", "mixed")))
     prefix = F.expr(f"size - cast(ceil(size * {PERCENT} / 100) as int) + 1")
     rare = (rows.join(counts.checkpoint(), "shingle").groupBy("node", "component", "size").agg(rarest.alias("s"))
             .select("node", "component", "size", F.explode(F.slice("s", F.lit(1), prefix)).alias("s"))
-            .where("s.mixed").select("node", "component", "size", "s.shingle").checkpoint())
-    other = rare.toDF("b", "other", "other_size", "shingle")
-    similar = (100 * F.least("size", "other_size") >= PERCENT * F.greatest("size", "other_size"))
-    return (rare.join(other, "shingle").where((F.col("component") < F.col("other")) & similar)
-            .select(F.col("node").alias("a"), "b").distinct())
+            .where("s.mixed").select("node", "component", "size", "s.shingle"))
+    rare = (rare.join(held.select("node", *[F.col("sketch")[i].alias(c) for i, c in enumerate(sketch)]), "node")
+            .select("node", "component", "size", "shingle", *sketch).checkpoint())
+    differing = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in sketch)
+    similar = f"""a.shingle = b.shingle and a.component < b.component
+        and 100 * least(a.size, b.size) >= {PERCENT} * greatest(a.size, b.size)
+        and {100 + PERCENT} * ({differing}) <= {100 - PERCENT} * (a.size + b.size)"""
+    return (rare.alias("a").join(rare.alias("b"), F.expr(similar))
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5) -> DataFrame:
