@@ -35,12 +35,22 @@ def collapse_whitespace(col: Column) -> Column:
     return F.regexp_replace(col, WHITESPACE_CLASS + "+", " ")
 
 
+#: The ``&`` of a numeric reference above U+10FFFF, decimal or hex.
+BEYOND_UNICODE = (
+    r"&(?=#0*(?:[1-9][0-9]{7,}|(?:[2-9][0-9]{6}|1[2-9][0-9]{5}|11[2-9][0-9]{4}|111[5-9][0-9]{3}"
+    r"|1114[2-9][0-9]{2}|11141[2-9][0-9]|111411[2-9])(?![0-9])))"
+    r"|&(?=#[xX]0*(?:[1-9a-fA-F][0-9a-fA-F]{6,}|(?:[2-9a-fA-F][0-9a-fA-F]|1[1-9a-fA-F])[0-9a-fA-F]{4}))"
+)
+
+
 def decode_entities(col: Column) -> Column:
     """Decode HTML 4 named entities and decimal or hex character references once.
 
     Uses the JVM's HTML 4 unescaper through ``reflect``; unknown entities are
-    left as they are.  Null stays null.
+    left as they are, and so are references to characters that do not exist.
+    Null stays null.
     """
+    col = F.regexp_replace(col, BEYOND_UNICODE, "&amp;")
     decoded = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"),
                         F.lit("unescapeHtml4"), col)
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(decoded)

@@ -81,8 +81,7 @@ def page_offsets(review_pages: DataFrame) -> DataFrame:
             .distinct())
 
 
-def reachable_offsets(movies: DataFrame, edges: DataFrame, max_rounds: int = 100_000
-                      ) -> DataFrame:
+def reachable_offsets(movies: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first closure from offset 0 per movie: (item_id, page_offset, depth).
 
     Each round joins the frontier with the edges and drops offsets already
@@ -98,8 +97,6 @@ def reachable_offsets(movies: DataFrame, edges: DataFrame, max_rounds: int = 100
     reached = frontier.withColumn("depth", F.lit(0))
     depth = 0
     while True:
-        if depth >= max_rounds:
-            raise RuntimeError("pagination walk did not converge")
         step = (frontier.join(edges, ["item_id", "page_offset"])
                 .select("item_id", F.col("next_offset").alias("page_offset"))
                 .distinct()

@@ -130,7 +130,8 @@ class NaiveBayesModel:
             for lab in present:
                 n_c, t_c = self.class_stats[(v, lab)]
                 self.log_prior[(v, lab)] = math.log((n_c + lam) / (n_total + k * lam))
-                self.log_unseen[(v, lab)] = math.log(lam / (t_c + size * lam))
+                # without any token there is no term to weigh
+                self.log_unseen[(v, lab)] = math.log(lam / (t_c + size * lam)) if size else 0.0
 
     # -- tables -------------------------------------------------------------------------
 

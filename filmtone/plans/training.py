@@ -280,9 +280,11 @@ def discriminative_terms(spark: SparkSession, base_dir: str, k: int = 25) -> Dat
         F.max(F.when(F.col("label") == 3.0, F.col("n"))).alias("n_good"),
         F.max(F.when(F.col("label") == 1.0, F.col("n"))).alias("n_bad"))
         .filter(F.col("good").isNotNull() & F.col("bad").isNotNull())
-        .withColumn("log_odds", F.col("good") - F.col("bad")))
+        .withColumn("log_odds", F.col("good") - F.col("bad"))
+        # rises with the log odds, and is equal for equal odds, which sums of logarithms are not
+        .withColumn("ratio", (F.coalesce("n_good", F.lit(0)) + 1) / (F.coalesce("n_bad", F.lit(0)) + 1)))
     ranked = []
-    for direction, order in (("good", F.desc("log_odds")), ("bad", F.asc("log_odds"))):
+    for direction, order in (("good", F.desc("ratio")), ("bad", F.asc("ratio"))):
         top = top_k(pivot, [order, F.asc("term")], k)
         ranked.append(top.select(F.lit(direction).alias("direction"), "rank", "term",
                                  "log_odds", F.col("n_good").cast("bigint").alias("n_good"),

@@ -59,11 +59,13 @@ ALLOWED_DELAY = dt.timedelta(hours=24)
 
 def read_post_stream(spark: SparkSession, folder: str, file_glob: str = "posts*.parquet",
                      files_per_batch: int = 1) -> DataFrame:
-    """Post files under ``folder`` as a stream, oldest files first."""
+    """Post files under ``folder`` as a stream, oldest files first.
+
+    What ``file_glob`` matches can be a file or a folder of part files.
+    """
     return (spark.readStream.schema(POST_SCHEMA)
-            .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+            .parquet(f"{folder}/{file_glob}"))
 
 
 def _interval(delay: dt.timedelta) -> str:
