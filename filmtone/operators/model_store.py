@@ -27,6 +27,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def new_version(folder: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{folder.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
@@ -64,9 +69,7 @@ def save_model(model: NaiveBayesModel, vocabulary: DataFrame, folder: str,
     """Write the model's tables as a new version and commit it; returns the version path."""
     spark = vocabulary.sparkSession
     version = new_version(folder)
-    lam = model.smoothing[model.variants[0]] if model.variants else 1.0
-    (model.class_table().filter(F.col(VARIANT) == F.lit(model.variants[0]))
-     .select("label", "n_docs", "n_tokens", "log_prior", F.lit(lam).alias("smoothing"))
+    (model.class_table().select("label", "n_docs", "n_tokens", "log_prior", "smoothing")
      .write.mode("overwrite").parquet(f"{version}/classes"))
     (model.counts.filter(F.col("term").isNotNull() & (F.col("n") > 0))
      .select("label", "term", F.col("n").cast("bigint").alias("n"))
@@ -88,7 +91,7 @@ def load_model(spark: SparkSession, folder: str) -> NaiveBayesModel:
     """Rebuild the model from its stored tables, without retraining."""
     stored = load_tables(spark, folder)
     classes = stored["classes"]
-    lam = classes.agg(F.first("smoothing")).collect()[0][0]
+    lam = classes.agg(F.coalesce(F.max("smoothing"), F.lit(1.0))).collect()[0][0]
     markers = classes.select(F.lit(0).alias(VARIANT), "label",
                              F.lit(None).cast("string").alias("term"),
                              F.col("n_docs").cast("double").alias("n"))

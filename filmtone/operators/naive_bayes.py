@@ -19,24 +19,20 @@ and V the vocabulary size::
              + L * ln(l / (T_c + V l))
 
 where L is the number of known tokens.  The first and last parts are per-class
-constants (a handful of numbers per variant, collected once and size-checked);
-the middle part is one left join of the document's term counts with a
+constants, kept as a table with one row per variant; the middle part is one left join of the document's term counts with a
 one-row-per-term weight table followed by a per-document aggregate holding one
 sum column per class.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filmtone.session import ensure_checkpoint_dir
-
-#: Upper bound on (variants x classes) gathered as model constants.
-MAX_CLASS_CONSTANTS = 20_000
+from filmtone.session import ensure_checkpoint_dir, stored
 
 VARIANT = "variant"
 
@@ -81,18 +77,12 @@ def weighted_class_term_counts(doc_weights: DataFrame, docs: DataFrame,
             .groupBy(VARIANT, "label", "term").agg(F.sum("n").alias("n")))
 
 
-def _literal_map(values: dict) -> Column:
-    pairs: list[Column] = []
-    for key, value in values.items():
-        pairs += [F.lit(key), F.lit(value)]
-    return F.create_map(*pairs)
-
-
 class NaiveBayesModel:
-    """A fitted model: class/term count table plus per-variant class constants.
+    """A fitted model: the class/term count table and what follows from it.
 
-    ``counts`` is checkpointed, so scoring, likelihoods and storage all read
-    the same materialized table instead of re-reading the corpus.
+    ``smoothing`` is one number, or one per variant.  ``counts`` is
+    checkpointed, so scoring, likelihoods and storage all read the same
+    materialized table instead of re-reading the corpus.
     """
 
     def __init__(self, counts: DataFrame, smoothing: float | dict = 1.0,
@@ -101,84 +91,79 @@ class NaiveBayesModel:
             ensure_checkpoint_dir(counts.sparkSession)
             counts = counts.checkpoint(eager=True)
         self.counts = counts
-        stats = (counts.groupBy(VARIANT, "label")
-                 .agg(F.sum(F.when(F.col("term").isNull(), F.col("n"))).alias("n_docs"),
-                      F.sum(F.when(F.col("term").isNotNull(), F.col("n"))).alias("n_tokens"))
-                 .limit(MAX_CLASS_CONSTANTS + 1).collect())
-        if len(stats) > MAX_CLASS_CONSTANTS:
-            raise ValueError("too many (variant, class) pairs for one Naive Bayes fit")
-        vocab = (counts.filter(F.col("term").isNotNull()).groupBy(VARIANT)
-                 .agg(F.count_distinct("term").alias("v")).collect())
-        self.labels: list[float] = sorted({r["label"] for r in stats})
-        self.variants: list = sorted({r[VARIANT] for r in stats})
-        self.vocab_size = {r[VARIANT]: int(r["v"]) for r in vocab}
-        if isinstance(smoothing, dict):
-            self.smoothing = dict(smoothing)
-        else:
-            self.smoothing = {v: float(smoothing) for v in self.variants}
-        self.class_stats = {(r[VARIANT], r["label"]): (float(r["n_docs"] or 0.0),
-                                                       float(r["n_tokens"] or 0.0))
-                            for r in stats}
-        self.log_prior: dict = {}
-        self.log_unseen: dict = {}
-        for v in self.variants:
-            lam = self.smoothing[v]
-            present = [lab for lab in self.labels if (v, lab) in self.class_stats]
-            n_total = sum(self.class_stats[(v, lab)][0] for lab in present)
-            k = len(present)
-            size = self.vocab_size.get(v, 0)
-            for lab in present:
-                n_c, t_c = self.class_stats[(v, lab)]
-                self.log_prior[(v, lab)] = math.log((n_c + lam) / (n_total + k * lam))
-                # without any token there is no term to weigh
-                self.log_unseen[(v, lab)] = math.log(lam / (t_c + size * lam)) if size else 0.0
+        self.smoothing = smoothing
 
-    # -- tables -------------------------------------------------------------------------
+    def _lambda(self) -> Column:
+        if not isinstance(self.smoothing, dict):
+            return F.lit(float(self.smoothing))
+        pairs = [F.lit(x) for variant, lam in self.smoothing.items() for x in (variant, float(lam))]
+        return F.try_element_at(F.create_map(*pairs), F.col(VARIANT))
 
-    def _per_variant(self, values: dict, label: float) -> Column:
-        by_variant = {v: values[(v, label)] for v in self.variants if (v, label) in values}
-        if not by_variant:
-            return F.lit(None).cast("double")
-        return F.try_element_at(_literal_map(by_variant), F.col(VARIANT))
+    @cached_property
+    def labels(self) -> list[float]:
+        """The distinct labels, ascending; each is a column of the weight table."""
+        return sorted(r[0] for r in self.counts.select("label").distinct().collect())
 
-    def _lambda(self) -> Column:
-        return F.try_element_at(_literal_map(self.smoothing), F.col(VARIANT))
+    # -- tables -------------------------------------------------------------------------
 
+    def class_table(self) -> DataFrame:
+        """One row per variant and class: its counts, smoothing and log constants.
+
+        ``log_unseen`` is the log likelihood of a term the class never had; it
+        is 0 where no class has any term.
+        """
+        is_term = F.col("term").isNotNull()
+        classes = self.counts.groupBy(VARIANT, "label").agg(
+            F.coalesce(F.sum(F.when(~is_term, F.col("n"))), F.lit(0.0)).alias("n_docs"),
+            F.coalesce(F.sum(F.when(is_term, F.col("n"))), F.lit(0.0)).alias("n_tokens"))
+        totals = classes.groupBy(VARIANT).agg(F.sum("n_docs").alias("_docs"),
+                                              F.count(F.lit(1)).alias("_classes"))
+        terms = (self.counts.filter(is_term).select(VARIANT, "term").distinct()
+                 .groupBy(VARIANT).agg(F.count(F.lit(1)).alias("_terms")))
+        # one row per variant
+        table = (classes.join(F.broadcast(totals), VARIANT)
+                 .join(F.broadcast(terms), VARIANT, "left").withColumn("smoothing", self._lambda()))
+        lam = F.col("smoothing")
+        return table.select(
+            VARIANT, "label", F.col("n_docs").cast("bigint").alias("n_docs"),
+            F.col("n_tokens").cast("bigint").alias("n_tokens"), "smoothing",
+            F.ln((F.col("n_docs") + lam) / (F.col("_docs") + F.col("_classes") * lam)).alias("log_prior"),
+            F.coalesce(F.ln(lam / (F.col("n_tokens") + F.col("_terms") * lam)), F.lit(0.0))
+            .alias("log_unseen"))
+
+    @cached_property
+    def constants(self) -> DataFrame:
+        """One row per variant: ``prior_i`` and ``unseen_i`` of every label."""
+        of_label = [F.max(F.when(F.col("label") == F.lit(lab), F.col(f"log_{name}"))).alias(f"{name}_{i}")
+                    for i, lab in enumerate(self.labels) for name in ("prior", "unseen")]
+        return stored(self.class_table().groupBy(VARIANT).agg(F.count(F.lit(1)).alias("n_classes"), *of_label),
+                      "class_constants")
+
+    @cached_property
     def weights(self) -> DataFrame:
-        """One row per (variant, vocabulary term): ``n_i`` counts and ``w_i`` log weights."""
+        """One row per (variant, vocabulary term): ``n_i`` counts and ``w_i`` log weights.
+
+        The table is written out.  Joined while still being aggregated by term,
+        it would keep Spark from splitting the rows of a frequent word.
+        """
         lam = self._lambda()
         sums = [F.sum(F.when(F.col("label") == F.lit(lab), F.col("n"))).alias(f"n_{i}")
                 for i, lab in enumerate(self.labels)]
         table = (self.counts.filter(F.col("term").isNotNull())
-                 .groupBy(VARIANT, "term").agg(*sums))
-        for i in range(len(self.labels)):
-            n = F.col(f"n_{i}")
-            table = table.withColumn(f"w_{i}", F.coalesce(F.ln((n + lam) / lam), F.lit(0.0)))
-        return table.withColumn("_known", F.lit(True))
-
-    def class_table(self) -> DataFrame:
-        """(variant, label, n_docs, n_tokens, log_prior), one row per class."""
-        lp = F.lit(None).cast("double")
-        for lab in self.labels:
-            lp = F.when(F.col("label") == F.lit(lab), self._per_variant(self.log_prior, lab)
-                        ).otherwise(lp)
-        return (self.counts.groupBy(VARIANT, "label")
-                .agg(F.sum(F.when(F.col("term").isNull(), F.col("n"))).cast("bigint")
-                     .alias("n_docs"),
-                     F.coalesce(F.sum(F.when(F.col("term").isNotNull(), F.col("n"))),
-                                F.lit(0.0)).cast("bigint").alias("n_tokens"))
-                .withColumn("log_prior", lp))
+                 .groupBy(VARIANT, "term").agg(F.lit(True).alias("known"), *sums))
+        logs = {f"w_{i}": F.coalesce(F.ln((F.col(f"n_{i}") + lam) / lam), F.lit(0.0))
+                for i in range(len(self.labels))}
+        return stored(table.withColumns(logs) if logs else table, "term_weights")
 
     def likelihoods(self) -> DataFrame:
         """(variant, label, term, n, log_theta) for every class and vocabulary term."""
-        weights = self.weights()
-        entries = []
-        for i, lab in enumerate(self.labels):
-            unseen = self._per_variant(self.log_unseen, lab)
-            entries.append(F.struct(
-                F.lit(lab).alias("label"),
-                F.coalesce(F.col(f"n_{i}"), F.lit(0.0)).alias("n"),
-                (F.col(f"w_{i}") + unseen).alias("log_theta")))
+        weights = self.weights.join(F.broadcast(self.constants), VARIANT)
+        entries = [F.struct(F.lit(lab).alias("label"),
+                            F.coalesce(F.col(f"n_{i}"), F.lit(0.0)).alias("n"),
+                            (F.col(f"w_{i}") + F.col(f"unseen_{i}")).alias("log_theta"))
+                   for i, lab in enumerate(self.labels)]
+        if not entries:
+            return self.counts.select(VARIANT, "label", "term", "n", F.col("n").alias("log_theta"))
         return (weights.select(VARIANT, "term", F.explode(F.array(*entries)).alias("e"))
                 .filter(F.col("e.log_theta").isNotNull())
                 .select(VARIANT, F.col("e.label").alias("label"), "term",
@@ -197,25 +182,26 @@ class NaiveBayesModel:
         ``prediction`` (ties to the lowest label) and ``score``.
         """
         doc_terms = _variant_col(doc_terms, variant_col)
-        weights = self.weights().drop(*[f"n_{i}" for i in range(len(self.labels))])
+        places = range(len(self.labels))
+        weights = self.weights.select(VARIANT, "term", "known", *[f"w_{i}" for i in places])
         joined = doc_terms.join(weights, [VARIANT, "term"], "left")
         tf = F.col(weight_col).cast("double")
-        sums = [F.sum(F.coalesce(tf * F.col(f"w_{i}"), F.lit(0.0))).alias(f"s_{i}")
-                for i in range(len(self.labels))]
-        known = F.sum(F.when(F.col("_known"), tf).otherwise(F.lit(0.0))).alias("_known_n")
-        agg = joined.groupBy(VARIANT, *key_cols).agg(*sums, known)
-        scores = []
-        for i, lab in enumerate(self.labels):
-            scores.append(self._per_variant(self.log_prior, lab)
-                          + F.col("_known_n") * self._per_variant(self.log_unseen, lab)
-                          + F.col(f"s_{i}"))
-        scored = agg.select(VARIANT, *key_cols, F.array(*scores).alias("scores"))
+        sums = [F.sum(F.coalesce(tf * F.col(f"w_{i}"), F.lit(0.0))).alias(f"_sum_{i}") for i in places]
+        known = F.sum(F.when(F.col("known"), tf).otherwise(F.lit(0.0))).alias("_known")
+        summed = (joined.groupBy(VARIANT, *key_cols).agg(known, *sums)
+                  .join(F.broadcast(self.constants), VARIANT, "left"))
+        scores = [F.col(f"prior_{i}") + F.col("_known") * F.col(f"unseen_{i}") + F.col(f"_sum_{i}")
+                  for i in places]
+        scored = summed.select(VARIANT, *key_cols, F.array(*scores).cast("array<double>").alias("scores"))
         return with_prediction(scored, self.labels)
 
 
 def with_prediction(scored: DataFrame, labels: list[float]) -> DataFrame:
     """Add ``score`` (the best) and ``prediction`` (its label, ties to the lowest)."""
     items = [F.get(F.col("scores"), i) for i in range(len(labels))]
+    if not items:
+        nothing = F.lit(None).cast("double")
+        return scored.withColumn("score", nothing).withColumn("prediction", nothing)
     best = F.greatest(*items) if len(items) > 1 else items[0]
     pick = F.coalesce(*[F.when(item == F.col("score"), F.lit(lab))
                         for item, lab in zip(items, labels)])
@@ -227,7 +213,7 @@ def posteriors(scored: DataFrame, labels: list[float], key_cols: list[str]) -> D
     best = F.col("score")
     exps = F.transform(F.col("scores"), lambda s: F.exp(s - best))
     total = F.aggregate(exps, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
-    entries = F.arrays_zip(F.array(*[F.lit(lab) for lab in labels]).alias("label"),
+    entries = F.arrays_zip(F.array(*[F.lit(lab) for lab in labels]).cast("array<double>").alias("label"),
                            exps.alias("p"))
     return (scored.select(*key_cols, total.alias("_total"),
                           F.explode(entries).alias("e"))

@@ -21,7 +21,7 @@ from filmtone.operators.naive_bayes import (VARIANT, NaiveBayesModel, class_term
 from filmtone.operators.numbering import number_rows
 from filmtone.operators.tokens import negate, stem_table
 from filmtone.plans import training
-from filmtone.session import run_dir
+from filmtone.session import run_dir, stored
 from filmtone.sources import tables
 from filmtone.sources.review_file import bad_lines, scan_reviews
 
@@ -43,25 +43,28 @@ def train_and_store(spark: SparkSession, base_dir: str, folder: str) -> tuple[st
     return version, summary
 
 
-def model_train(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit and store the sentiment model; one summary row of what was stored."""
-    folder = run_dir(spark, "model")
-    version, summary = train_and_store(spark, base_dir, folder)
-    stored = {name: spark.read.parquet(f"{version}/{name}")
-              for name in ("classes", "term_counts", "vocabulary", "bad_lines")}
+def model_train(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Fit the sentiment model and store it in ``folder``; one summary row of what was stored."""
+    version, summary = train_and_store(spark, base_dir, folder or run_dir(spark, "model"))
+    tables_of = {name: spark.read.parquet(f"{version}/{name}")
+                 for name in ("classes", "term_counts", "vocabulary", "bad_lines")}
     return summary.select(
         "n_lines",
-        stored["bad_lines"].agg(F.count(F.lit(1))).scalar().alias("n_bad"),
-        stored["classes"].agg(F.sum("n_docs")).scalar().cast("bigint").alias("n_docs"),
-        stored["classes"].agg(F.count(F.lit(1))).scalar().cast("int").alias("n_classes"),
-        stored["vocabulary"].agg(F.count(F.lit(1))).scalar().alias("vocabulary_size"),
-        stored["term_counts"].agg(F.count(F.lit(1))).scalar().alias("n_term_counts"))
+        tables_of["bad_lines"].agg(F.count(F.lit(1))).scalar().alias("n_bad"),
+        tables_of["classes"].agg(F.sum("n_docs")).scalar().cast("bigint").alias("n_docs"),
+        tables_of["classes"].agg(F.count(F.lit(1))).scalar().cast("int").alias("n_classes"),
+        tables_of["vocabulary"].agg(F.count(F.lit(1))).scalar().alias("vocabulary_size"),
+        tables_of["term_counts"].agg(F.count(F.lit(1))).scalar().alias("n_term_counts"))
 
 
-def model_score_saved(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score posts with the stored model in a separate step and store the labels."""
-    folder = run_dir(spark, "model")
-    train_and_store(spark, base_dir, folder)
+def model_score_saved(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Score posts with the model stored in ``folder`` and store the labels beside it.
+
+    Without a folder, a model is trained and stored first.
+    """
+    if folder is None:
+        folder = run_dir(spark, "model")
+        train_and_store(spark, base_dir, folder)
     model = model_store.load_model(spark, folder)
     posts = tables.post_documents(tables.unique_posts(spark, base_dir, ["post_id", "text"]))
     scored = model.score(doc_term_counts(posts, ["post_id"]), ["post_id"])
@@ -85,8 +88,6 @@ def model_increment(spark: SparkSession, base_dir: str, first_file: str | None =
     }
     version = _store_increment(spark, folder, state)
     version = merge_files(spark, folder, version, docs)
-    # merging the same files again adds nothing
-    version = merge_files(spark, folder, version, docs)
     counts = spark.read.parquet(f"{version}/counts").withColumn(VARIANT, F.lit(0))
     model = NaiveBayesModel(counts, 1.0, materialize=False)
     return model.class_table().select("label", "n_docs", "n_tokens", "log_prior")
@@ -286,7 +287,7 @@ def stem_negate_experiment(spark: SparkSession, base_dir: str) -> DataFrame:
     variants = (docs.select(*keys, F.explode(token_sets).alias("_s"))
                 .select(*keys, F.col("_s.v").alias(VARIANT), F.col("_s.t").alias("tokens")))
     terms = doc_term_counts(variants, keys, keep_cols=[VARIANT])
-    stems = stem_table(terms.filter(F.col("term").isNotNull()))
+    stems = stored(stem_table(terms.filter(F.col("term").isNotNull())), "stems")
     stemmed = F.col(VARIANT).isin("stem", "both")
     mapped = (terms.join(stems, "term", "left")
               .withColumn("term", F.when(stemmed, F.col("stem")).otherwise(F.col("term")))

@@ -17,6 +17,7 @@ from filmtone.functions import text as T
 from filmtone.operators.naive_bayes import doc_term_counts
 from filmtone.operators.ranking import top_k
 from filmtone.plans import training
+from filmtone.session import stored
 from filmtone.sources import tables
 
 WORD_TAG = "\\A[\\p{L}\\p{Nd}_]+\\z"
@@ -131,9 +132,8 @@ def premiere_reception(spark: SparkSession, base_dir: str) -> DataFrame:
     mentioned = posts.join(in_period.select("post_id").distinct(), "post_id", "left_semi")
     labelled = in_period.join(_scored(model, mentioned), "post_id")
     counts = labelled.groupBy("item_id", "period").agg(
-        F.count_distinct("post_id").alias("n_posts"),
-        *[F.count_distinct(F.when(F.col("prediction") == float(c), F.col("post_id")))
-          .alias(name) for c, name in enumerate(["n_unrated", "n_bad", "n_moderate", "n_good"])])
+        F.count(F.lit(1)).alias("n_posts"),
+        *[F.count_if(F.col("prediction") == float(c)).alias(name) for c, name in enumerate(["n_unrated", "n_bad", "n_moderate", "n_good"])])
     grid = premieres.select("item_id", F.explode(F.array(F.lit("before"), F.lit("after")))
                             .alias("period"))
     zero = F.lit(0).cast("bigint")
@@ -148,8 +148,8 @@ def premiere_reception(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def post_vocabulary_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of post tokens the review vocabulary knows, per post language."""
-    vocab = (training._docs(spark, base_dir).select(F.explode("tokens").alias("term"))
-             .distinct().withColumn("_known", F.lit(True)))
+    vocab = stored(training._docs(spark, base_dir).select(F.explode("tokens").alias("term"))
+                   .distinct().withColumn("_known", F.lit(True)), "vocabulary")
     posts = tables.post_documents(_posts(spark, base_dir).select("post_id", "lang", "text"))
     terms = doc_term_counts(posts, ["post_id"], keep_cols=["lang"])
     per_post = (terms.join(vocab, "term", "left").groupBy("post_id", "lang")

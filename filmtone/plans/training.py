@@ -16,6 +16,7 @@ from filmtone.operators.naive_bayes import (NaiveBayesModel, class_term_counts,
                                             doc_term_counts, posteriors)
 from filmtone.operators.ranking import top_k, top_k_per_group
 from filmtone.operators.tokens import negate, stem_table
+from filmtone.session import stored
 from filmtone.sources import tables
 from filmtone.sources.review_file import bad_lines, scan_reviews, scan_reviews_compat
 
@@ -212,7 +213,7 @@ def negate_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def stem_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Term counts re-summed per stem (Porter steps 1a to 1c on distinct terms)."""
     tf = FE.term_frequency(_docs(spark, base_dir))
-    stems = stem_table(tf)
+    stems = stored(stem_table(tf), "stems")
     return (tf.join(stems, "term")
             .groupBy(*DOC_KEY, "stem").agg(F.sum("tf").cast("bigint").alias("tf")))
 
@@ -231,13 +232,13 @@ def _post_terms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vectorize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts as sparse term counts over the training vocabulary."""
-    vocab = FE.vocabulary(_docs(spark, base_dir))
+    vocab = stored(FE.vocabulary(_docs(spark, base_dir)), "vocabulary")
     return FE.vectorize(_post_terms(spark, base_dir), vocab, ["post_id"])
 
 
 def unknown_terms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per post, the distinct terms the training vocabulary lacks."""
-    vocab = _docs(spark, base_dir).select(F.explode("tokens").alias("term")).distinct()
+    vocab = stored(_docs(spark, base_dir).select(F.explode("tokens").alias("term")).distinct(), "vocabulary")
     return FE.unknown_terms(_post_terms(spark, base_dir), vocab, ["post_id"])
 
 

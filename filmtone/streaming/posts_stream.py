@@ -1,24 +1,16 @@
 """Structured Streaming jobs over the post stream.
 
-Posts arrive as Parquet files in ``received_at`` order.  Every job here:
-
-* reads with a fixed schema (no inference on a stream);
-* keeps a post once: on-time copies are de-duplicated in the state store with
-  ``dropDuplicatesWithinWatermark`` on ``post_id`` (watermark on
-  ``created_at``), so memory is bounded by the lateness allowance;
-* scores posts in ``foreachBatch`` with the stored model - a stateless batch
-  join per micro-batch, not a streaming aggregation;
-* writes each micro-batch's output to a folder named by its batch id, so a
-  batch replayed after a failure overwrites its own output (exactly once
-  together with the checkpoint).
-
-Counts that change over time (per-day reception, running totals, hourly tag
-use) are streaming aggregations in update mode; each update is upserted into
-a versioned table whose newest committed version is the current answer.
-
-The functions taking ``(spark, base_dir)`` run a stream to completion with an
-``availableNow`` trigger in a fresh folder under the shared folder and return
-the resulting table.
+Posts arrive as Parquet files in ``received_at`` order.  Every job first lands
+them: a micro-batch keeps the earliest copy of each post it sees for the first
+time.  What comes next (labels, counts) reads the landed posts.  Each
+micro-batch writes to a folder named by its batch id, so a batch repeated after
+a failure replaces its own output, and the work follows the new data, not the
+history.
+
+The functions taking ``(spark, base_dir, folder)`` read all that has arrived,
+then stop.  Called again with the same ``folder``, they go on after the last
+finished micro-batch, with the same model; without one they start afresh in a
+new folder under the shared folder.
 """
 
 from __future__ import annotations
@@ -31,7 +23,7 @@ from pyspark.sql import types as Ty
 
 from filmtone.functions import text as T
 from filmtone.operators import model_store
-from filmtone.operators.naive_bayes import doc_term_counts
+from filmtone.operators.naive_bayes import NaiveBayesModel, doc_term_counts
 from filmtone.operators.ranking import top_k_per_group
 from filmtone.plans import experiments, social
 from filmtone.session import run_dir
@@ -46,6 +38,8 @@ POST_SCHEMA = Ty.StructType([
     Ty.StructField("in_reply_to", Ty.LongType(), True),
 ])
 
+LANDED_SCHEMA = Ty.StructType([*POST_SCHEMA.fields, Ty.StructField("day", Ty.DateType())])
+
 LABELLED_SCHEMA = Ty.StructType([
     Ty.StructField("post_id", Ty.LongType(), False),
     Ty.StructField("item_id", Ty.StringType(), False),
@@ -72,19 +66,14 @@ def _interval(delay: dt.timedelta) -> str:
     return f"{int(delay.total_seconds())} seconds"
 
 
-def on_time_posts(stream: DataFrame, allowed: dt.timedelta = ALLOWED_DELAY) -> DataFrame:
-    """Each post once, if its first copy came within ``allowed`` of posting.
+def _on_time(posts: DataFrame, allowed: dt.timedelta = ALLOWED_DELAY) -> DataFrame:
+    """Posts whose earliest copy came within ``allowed`` of posting.
 
-    Later copies arrive later, so a post's first copy is on time exactly when
-    some copy is; filtering first and then de-duplicating gives the same posts
-    whichever on-time copy the state store sees first.  With the stream in
-    arrival order, a watermark of ``allowed`` on ``created_at`` never drops an
-    on-time row.
+    As posts come in order of arrival, a watermark of ``allowed`` on
+    ``created_at`` never drops one of them.
     """
     delay = F.unix_micros("received_at") - F.unix_micros("created_at")
-    return (stream.filter(delay <= F.lit(int(allowed.total_seconds() * 1_000_000)))
-            .withWatermark("created_at", _interval(allowed))
-            .dropDuplicatesWithinWatermark(["post_id"]))
+    return posts.filter(delay <= F.lit(int(allowed.total_seconds() * 1_000_000)))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -94,15 +83,25 @@ def _run(writer, checkpoint: str) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def _batch_folder(table: str, batch_id: int) -> str:
+    return f"{table}/batch={batch_id:012d}"
+
+
+def _read_batches(spark: SparkSession, table: str, schema: Ty.StructType) -> DataFrame:
+    """All micro-batches written to ``table``, with their ``batch`` number; no rows if there are none."""
+    schema = Ty.StructType([*schema.fields, Ty.StructField("batch", Ty.LongType())])
+    if not model_store.exists(spark, table):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table)
+
+
 # -- landing ----------------------------------------------------------------------------------
 
-def land_batch(batch: DataFrame, table: str) -> None:
-    """Append a micro-batch's new posts (earliest copy each) to a day-partitioned table.
+def land_batch(batch: DataFrame, batch_id: int, table: str) -> None:
+    """Write the posts of a micro-batch that are new, by their earliest copy, in folders by day.
 
-    Copies of a post share ``created_at`` and hence the day partition, so the
-    check against posts already landed reads only the ``post_id`` column of
-    the days this batch touches.  A replayed batch finds its own rows landed
-    and appends nothing.
+    Copies of a post share ``created_at`` and hence the day, so only the ids
+    of the days in this batch are read to tell which posts are new.
     """
     spark = batch.sparkSession
     others = [c for c in POST_SCHEMA.fieldNames() if c not in ("post_id", "received_at")]
@@ -110,136 +109,130 @@ def land_batch(batch: DataFrame, table: str) -> None:
              .agg(F.min_by(F.struct(*others), F.col("received_at")).alias("_p"),
                   F.min("received_at").alias("received_at"))
              .select("post_id", *[F.col(f"_p.{c}").alias(c) for c in others], "received_at")
-             .withColumn("day", social.utc_day(F.col("created_at"))))
-    try:
-        landed = spark.read.parquet(table).select("post_id", "day")
-    except Exception:
-        landed = None
-    if landed is not None:
-        days = first.select("day").distinct()
-        seen = landed.join(days, "day", "left_semi").select("post_id")
-        first = first.join(seen, "post_id", "left_anti")
-    (first.select(*POST_SCHEMA.fieldNames(), "day")
-     .write.mode("append").partitionBy("day").parquet(table))
-
-
-def stream_dedup_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Land the post stream with exactly one row per post (its earliest copy)."""
-    folder = run_dir(spark, "landed_posts")
+             .withColumn("day", social.utc_day(F.col("created_at"))).persist())
+    days = [r.day for r in first.select("day").distinct().collect()]
+    seen = (_read_batches(spark, table, LANDED_SCHEMA)
+            .filter(F.col("day").isin(days) & (F.col("batch") < batch_id)).select("post_id"))
+    (first.join(seen, "post_id", "left_anti").select(*LANDED_SCHEMA.fieldNames())
+     .write.mode("overwrite").partitionBy("day").parquet(_batch_folder(table, batch_id)))
+    first.unpersist()
+
+
+def _land_posts(spark: SparkSession, base_dir: str, folder: str) -> str:
     table = f"{folder}/posts"
     writer = read_post_stream(spark, base_dir).writeStream.foreachBatch(
-        lambda df, _batch_id: land_batch(df, table))
-    _run(writer, f"{folder}/_checkpoint")
-    return spark.read.parquet(table).select(*POST_SCHEMA.fieldNames(), "day")
+        lambda df, batch_id: land_batch(df, batch_id, table))
+    _run(writer, f"{folder}/_checkpoint_posts")
+    return table
+
+
+def stream_dedup_posts(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Land the post stream with exactly one row per post (its earliest copy)."""
+    table = _land_posts(spark, base_dir, folder or run_dir(spark, "landed_posts"))
+    return _read_batches(spark, table, LANDED_SCHEMA).select(*LANDED_SCHEMA.fieldNames())
 
 
 # -- classification ---------------------------------------------------------------------------
 
-def classify_batch(batch: DataFrame, batch_id: int, model_folder: str, tags: DataFrame,
-                   out: str) -> None:
-    """Label one micro-batch of unique posts that mention a tracked tag while tracked."""
+def classify_batch(batch: DataFrame, batch_id: int, folder: str, model: NaiveBayesModel,
+                   tags: DataFrame) -> None:
+    """Land a micro-batch, and label its new posts that mention a tag while it is tracked."""
     spark = batch.sparkSession
-    model = model_store.load_model(spark, model_folder)
-    pairs = (social.tag_matches(batch.select("post_id", "created_at", "text"), tags)
+    land_batch(batch, batch_id, f"{folder}/posts")
+    landed = _on_time(spark.read.schema(LANDED_SCHEMA).parquet(_batch_folder(f"{folder}/posts", batch_id)))
+    pairs = (social.tag_matches(landed.select("post_id", "created_at", "text"), tags)
              .select("post_id", "item_id", "created_at").distinct())
-    mentioned = batch.join(pairs.select("post_id").distinct(), "post_id", "left_semi")
-    docs = mentioned.select("post_id", "text").withColumn("tokens",
-                                                           T.post_tokens(F.col("text")))
+    mentioned = landed.join(pairs.select("post_id").distinct(), "post_id", "left_semi")
+    docs = mentioned.select("post_id", "text").withColumn("tokens", T.post_tokens(F.col("text")))
     scored = model.score(doc_term_counts(docs, ["post_id"]), ["post_id"])
-    result = (pairs.join(scored.select("post_id", "prediction"), "post_id")
-              .join(mentioned.select("post_id", "text"), "post_id")
-              .select("post_id", "item_id", "created_at", "prediction",
-                      T.result_line(F.col("text"), F.col("prediction")).alias("line")))
-    result.write.mode("overwrite").parquet(f"{out}/table/batch={batch_id:012d}")
-    result.select("line").write.mode("overwrite").text(f"{out}/lines/batch={batch_id:012d}")
-
-
-def run_classify_stream(spark: SparkSession, base_dir: str, folder: str) -> str:
-    """Train and store the model, then classify the post stream; returns the output folder."""
+    labelled = _batch_folder(f"{folder}/labelled", batch_id)
+    (pairs.join(scored.select("post_id", "prediction"), "post_id")
+     .join(mentioned.select("post_id", "text"), "post_id")
+     .select("post_id", "item_id", "created_at", "prediction",
+             T.result_line(F.col("text"), F.col("prediction")).alias("line"))
+     .write.mode("overwrite").parquet(labelled))
+    (spark.read.schema(LABELLED_SCHEMA).parquet(labelled).select("line")
+     .write.mode("overwrite").text(_batch_folder(f"{folder}/lines", batch_id)))
+
+
+def _label_posts(spark: SparkSession, base_dir: str, folder: str) -> str:
+    """Classify the posts that have arrived, with the model kept in ``folder``; returns the table."""
     model_folder = f"{folder}/model"
-    experiments.train_and_store(spark, base_dir, model_folder)
+    if not model_store.committed_versions(spark, model_folder):
+        experiments.train_and_store(spark, base_dir, model_folder)
+    model = model_store.load_model(spark, model_folder)
     tags = social.tracked_tags(spark, base_dir)
-    out = f"{folder}/labelled"
-    stream = on_time_posts(read_post_stream(spark, base_dir))
-    writer = stream.writeStream.foreachBatch(
-        lambda df, batch_id: classify_batch(df, batch_id, model_folder, tags, out))
-    _run(writer, f"{folder}/_checkpoint_classify")
-    return out
+    writer = read_post_stream(spark, base_dir).writeStream.foreachBatch(
+        lambda df, batch_id: classify_batch(df, batch_id, folder, model, tags))
+    _run(writer, f"{folder}/_checkpoint_labels")
+    return f"{folder}/labelled"
 
 
-def stream_classify(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = run_dir(spark, "classify_stream")
-    out = run_classify_stream(spark, base_dir, folder)
-    return spark.read.schema(LABELLED_SCHEMA).parquet(f"{out}/table")
+def stream_classify(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Posts about tracked movies with their label; the lines are also written as text."""
+    table = _label_posts(spark, base_dir, folder or run_dir(spark, "classify_stream"))
+    return _read_batches(spark, table, LABELLED_SCHEMA).drop("batch")
 
 
 # -- counts kept up to date -------------------------------------------------------------------
 
-def upsert_batch(batch: DataFrame, batch_id: int, folder: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in the batch in a versioned table."""
-    spark = batch.sparkSession
-    version = f"{folder}/version={batch_id:012d}"
-    previous = [v for v in model_store.committed_versions(spark, folder)
-                if v < f"version={batch_id:012d}"]
-    rows = batch
-    if previous:
-        current = spark.read.parquet(f"{folder}/{max(previous)}")
-        rows = current.join(batch.select(*keys), keys, "left_anti").unionByName(batch)
-    rows.write.mode("overwrite").parquet(version)
-    model_store.commit(spark, version)
-
-
-def _labelled_stream(spark: SparkSession, out: str) -> DataFrame:
-    return spark.readStream.schema(LABELLED_SCHEMA).parquet(f"{out}/table")
-
-
-def stream_reception(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Labelled posts per tracked movie, class and UTC day of posting."""
-    folder = run_dir(spark, "reception_stream")
-    out = run_classify_stream(spark, base_dir, folder)
-    counts = (_labelled_stream(spark, out)
-              .withWatermark("created_at", _interval(ALLOWED_DELAY))
-              .groupBy(F.window("created_at", "1 day"), "item_id", "prediction")
-              .agg(F.count(F.lit(1)).alias("n"))
-              .select(F.col("window.start").alias("window_start"),
-                      F.col("window.end").alias("window_end"), "item_id", "prediction", "n"))
-    table = f"{folder}/reception"
-    keys = ["window_start", "item_id", "prediction"]
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: upsert_batch(df, batch_id, table, keys))
-    _run(writer, f"{folder}/_checkpoint_reception")
-    return spark.read.parquet(model_store.latest_version(spark, table)).select(
-        "window_start", "window_end", "item_id", "prediction", "n")
-
-
-def stream_reception_running(spark: SparkSession, base_dir: str) -> DataFrame:
+def _write_counts(counts: DataFrame, mode: str, table: str, checkpoint: str) -> DataFrame:
+    """Run a stream of counts and return all that it has ever written, with the ``batch`` number."""
+    writer = counts.writeStream.outputMode(mode).foreachBatch(
+        lambda df, batch_id: df.write.mode("overwrite").parquet(_batch_folder(table, batch_id)))
+    _run(writer, checkpoint)
+    return _read_batches(counts.sparkSession, table, counts.schema)
+
+
+def _daily_counts(labelled: DataFrame) -> DataFrame:
+    return (labelled.groupBy(F.window("created_at", "1 day"), "item_id", "prediction")
+            .agg(F.count(F.lit(1)).alias("n"))
+            .select(F.col("window.start").alias("window_start"),
+                    F.col("window.end").alias("window_end"), "item_id", "prediction", "n"))
+
+
+def closed_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the labelled posts of ``folder`` by day; a day is written once no more posts can join it."""
+    labelled = spark.readStream.schema(LABELLED_SCHEMA).parquet(f"{folder}/labelled")
+    counts = _daily_counts(labelled.withWatermark("created_at", _interval(ALLOWED_DELAY)))
+    return _write_counts(counts, "append", f"{folder}/reception", f"{folder}/_checkpoint_reception").drop("batch")
+
+
+def stream_reception(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Labelled posts per tracked movie, class and UTC day of posting.
+
+    Closed days come from the stream's table; days still open are counted now.
+    """
+    folder = folder or run_dir(spark, "reception_stream")
+    labelled = _read_batches(spark, _label_posts(spark, base_dir, folder), LABELLED_SCHEMA)
+    closed = closed_days(spark, folder)
+    end = closed.agg(F.max("window_end")).collect()[0][0]
+    still_open = labelled if end is None else labelled.filter(F.col("created_at") >= F.lit(end))
+    return closed.unionByName(_daily_counts(still_open))
+
+
+def stream_reception_running(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Running totals of labelled posts per tracked movie and class."""
-    folder = run_dir(spark, "running_stream")
-    out = run_classify_stream(spark, base_dir, folder)
-    counts = (_labelled_stream(spark, out).groupBy("item_id", "prediction")
-              .agg(F.count(F.lit(1)).alias("n")))
-    table = f"{folder}/running"
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: upsert_batch(df, batch_id, table, ["item_id", "prediction"]))
-    _run(writer, f"{folder}/_checkpoint_running")
-    final = spark.read.parquet(model_store.latest_version(spark, table))
-    per_movie = final.groupBy("item_id").agg(F.sum("n").alias("_total"))
-    return (final.join(per_movie, "item_id")
+    folder = folder or run_dir(spark, "running_stream")
+    labelled = spark.readStream.schema(LABELLED_SCHEMA).parquet(_label_posts(spark, base_dir, folder))
+    counts = labelled.groupBy("item_id", "prediction").agg(F.count(F.lit(1)).alias("n"))
+    written = _write_counts(counts, "update", f"{folder}/running", f"{folder}/_checkpoint_running")
+    totals = written.groupBy("item_id", "prediction").agg(F.max_by("n", "batch").alias("n"))
+    per_movie = totals.groupBy("item_id").agg(F.sum("n").alias("_total"))
+    return (totals.join(per_movie, "item_id")
             .select("item_id", "prediction", "n", (F.col("n") / F.col("_total")).alias("share")))
 
 
-def stream_tag_trends(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+def stream_tag_trends(spark: SparkSession, base_dir: str, folder: str | None = None, k: int = 10) -> DataFrame:
     """The k most used hashtags per UTC hour of posting."""
-    folder = run_dir(spark, "trends_stream")
-    posts = on_time_posts(read_post_stream(spark, base_dir))
-    counts = (posts.select("created_at", F.explode(T.hashtags(F.col("text"))).alias("tag"))
+    folder = folder or run_dir(spark, "trends_stream")
+    posts = _on_time(spark.readStream.schema(POST_SCHEMA).parquet(_land_posts(spark, base_dir, folder)))
+    counts = (posts.withWatermark("created_at", _interval(ALLOWED_DELAY))
+              .select("created_at", F.explode(T.hashtags(F.col("text"))).alias("tag"))
               .groupBy(F.window("created_at", "1 hour"), "tag")
               .agg(F.count(F.lit(1)).alias("n_posts"))
               .select(F.col("window.start").alias("hour_start"), "tag", "n_posts"))
-    table = f"{folder}/hourly_tags"
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: upsert_batch(df, batch_id, table, ["hour_start", "tag"]))
-    _run(writer, f"{folder}/_checkpoint_trends")
-    final = spark.read.parquet(model_store.latest_version(spark, table))
-    return top_k_per_group(final, ["hour_start"], [F.desc("n_posts"), F.asc("tag")], k,
+    written = _write_counts(counts, "update", f"{folder}/hourly_tags", f"{folder}/_checkpoint_trends")
+    latest = written.groupBy("hour_start", "tag").agg(F.max_by("n_posts", "batch").alias("n_posts"))
+    return top_k_per_group(latest, ["hour_start"], [F.desc("n_posts"), F.asc("tag")], k,
                            salt_cols=["tag"]).select("hour_start", "rank", "tag", "n_posts")
