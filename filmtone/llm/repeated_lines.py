@@ -64,9 +64,9 @@ def _by_rarity(words: Column, rarity: Column) -> Column:
         w.bitwiseAND(F.lit((1 << 56) - 1)))))
 
 
-def _sketch(shift: int) -> Column:
+def _sketch() -> Column:
     """Parities of 64 classes of words: sets that differ in d words differ in at most d bits."""
-    return F.expr(f"aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(shiftright(w, {shift}) & 63 as int)))")
+    return F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))")
 
 
 def _ordered_words(lines: DataFrame, rarity: Column) -> DataFrame:
@@ -76,40 +76,48 @@ def _ordered_words(lines: DataFrame, rarity: Column) -> DataFrame:
     return lines.select("doc_id", "doc", "line_no", words.alias("words")).withColumn("n", F.size("words"))
 
 
-def _likely_lines(lines: DataFrame) -> DataFrame:
-    """(doc_id, doc, line_no, same, word): lines that may have a partner, and the rare words they share.
+def _rare_words(lines: DataFrame) -> DataFrame:
+    """A row for each rare ``word`` of a line, ``at`` its place among the words.
 
     Lines with the same words have the same ``same``.
     """
     rare = F.expr("slice(words, 1, n - cast(ceil(n * 0.8D) as int) + 1)")
-    posted = (lines.select("doc_id", "doc", "line_no", "n", F.xxhash64("words").alias("same"),
-                           _sketch(0).alias("s0"), _sketch(6).alias("s1"), rare.alias("rare"))
-              .select("doc_id", "doc", "line_no", "n", "same", "s0", "s1", F.posexplode_outer("rare").alias("at", "word"))
-              .where("word is not null"))
+    return (lines.select("doc_id", "doc", "line_no", "n", F.xxhash64("words").alias("same"),
+                         _sketch().alias("sketch"), rare.alias("rare"))
+            .select("doc_id", "doc", "line_no", "n", "same", "sketch", F.posexplode_outer("rare").alias("at", "word"))
+            .where("word is not null"))
+
+
+def _with_partner(posted: DataFrame, other: str) -> DataFrame:
+    """The rows whose word is also in another line, as told by ``other``, that may be similar.
+
+    Both sides use every column, so that Spark computes and shuffles them once.
+    """
     # shared / union >= 0.8 means 9 * shared >= 4 * (a.n + b.n), so the sets differ in a ninth of that sum at most
-    possible = """a.word = b.word and not (b.doc_id = a.doc_id and b.line_no = a.line_no)
+    possible = f"""a.word = b.word and {other}
         and 9 * (least(a.n - a.at, b.n - b.at) + least(a.at, b.at)) >= 4 * (a.n + b.n)
         and 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
-        and 9 * bit_count(a.s0 ^ b.s0) <= a.n + b.n and 9 * bit_count(a.s1 ^ b.s1) <= a.n + b.n"""
-    return (posted.alias("a").join(posted.alias("b"), F.expr(possible), "left_semi")
-            .select("doc_id", "doc", "line_no", "same", "word"))
+        and (a.same = b.same or 9 * bit_count(a.sketch ^ b.sketch) <= a.n + b.n)"""
+    return posted.alias("a").join(posted.alias("b"), F.expr(possible), "left_semi")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, doc, line_no) of every line that is similar to an earlier one."""
     ensure_checkpoint_dir(documents.sparkSession)
     rarity = _rarity(documents)
-    likely = _likely_lines(_ordered_words(_lines(documents), rarity)).checkpoint()
+    likely = _with_partner(_rare_words(_ordered_words(_lines(documents), rarity)),
+                           "not (b.doc_id = a.doc_id and b.line_no = a.line_no and b.doc = a.doc)").checkpoint()
     place = F.struct("doc_id", "line_no", "doc")
     firsts = likely.groupBy("same").agg(F.min(place).alias("first")).checkpoint()
     copies = (likely.join(firsts, "same").where(place != F.col("first")).select("doc_id", "doc", "line_no"))
 
-    wanted = firsts.select("first.*").groupBy("doc_id", "doc").agg(F.collect_list("line_no").alias("wanted"))
+    # of lines with the same words only the first is compared, and only if different lines may be similar to it
+    rest = likely.join(firsts, "same").where(place == F.col("first")).select(*likely.columns)
+    words = _with_partner(rest, "a.same <> b.same").select("doc_id", "doc", "line_no", "word").distinct().checkpoint()
+    wanted = words.groupBy("doc_id", "doc").agg(F.collect_set("line_no").alias("wanted"))
     lines = (_lines(documents.withColumns({"_id": _id(), "_doc": F.xxhash64("text")})
                     .join(wanted.withColumnsRenamed({"doc_id": "_id", "doc": "_doc"}), ["_id", "_doc"]), "wanted")
              .where(F.array_contains("wanted", F.col("line_no"))))
-    words = likely.join(firsts, (F.col("first") == place) & (likely["same"] == firsts["same"]))
-    words = words.select("doc_id", "doc", "line_no", "word").distinct()
     compared = _ordered_words(lines, rarity).distinct().join(words, ["doc_id", "doc", "line_no"]).checkpoint()
     similar = """a.word = b.word and struct(b.doc_id, b.line_no) < struct(a.doc_id, a.line_no)
         and 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
