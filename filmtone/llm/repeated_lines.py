@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filmtone.session import ensure_checkpoint_dir
+from filmtone.session import stored
 from filmtone.sources.tables import read_table
 
 #: Buckets of the table of word counts.
@@ -103,22 +103,24 @@ def _with_partner(posted: DataFrame, other: str) -> DataFrame:
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, doc, line_no) of every line that is similar to an earlier one."""
-    ensure_checkpoint_dir(documents.sparkSession)
     rarity = _rarity(documents)
-    likely = _with_partner(_rare_words(_ordered_words(_lines(documents), rarity)),
-                           "not (b.doc_id = a.doc_id and b.line_no = a.line_no and b.doc = a.doc)").checkpoint()
+    likely = stored(_with_partner(_rare_words(_ordered_words(_lines(documents), rarity)),
+                                  "not (b.doc_id = a.doc_id and b.line_no = a.line_no and b.doc = a.doc)"), "likely_lines")
     place = F.struct("doc_id", "line_no", "doc")
-    firsts = likely.groupBy("same").agg(F.min(place).alias("first")).checkpoint()
-    copies = (likely.join(firsts, "same").where(place != F.col("first")).select("doc_id", "doc", "line_no"))
-
-    # of lines with the same words only the first is compared, and only if different lines may be similar to it
-    rest = likely.join(firsts, "same").where(place == F.col("first")).select(*likely.columns)
-    words = _with_partner(rest, "a.same <> b.same").select("doc_id", "doc", "line_no", "word").distinct().checkpoint()
-    wanted = words.groupBy("doc_id", "doc").agg(F.collect_set("line_no").alias("wanted"))
+    # lines with the same words find each other by every rare word, so one of them stands for the line
+    lines = likely.where("at = 0").select("doc_id", "doc", "line_no", "same")
+    firsts = stored(lines.groupBy("same").agg(F.min(place).alias("first")), "first_lines")
+    copies = lines.join(firsts, "same").where(place != F.col("first")).select("doc_id", "doc", "line_no")
+
+    # the first of them is compared, and only if different lines may be similar to it
+    rest = (likely.groupBy("same", "word", "at", "n", "sketch").agg(F.min(place).alias("first"))
+            .select("first.*", "same", "word", "at", "n", "sketch"))
+    words = stored(_with_partner(rest, "a.same <> b.same").select("doc_id", "doc", "line_no", "word"), "shared_words")
+    wanted = stored(words.groupBy("doc_id", "doc").agg(F.collect_set("line_no").alias("wanted")), "wanted_lines")
     lines = (_lines(documents.withColumns({"_id": _id(), "_doc": F.xxhash64("text")})
                     .join(wanted.withColumnsRenamed({"doc_id": "_id", "doc": "_doc"}), ["_id", "_doc"]), "wanted")
-             .where(F.array_contains("wanted", F.col("line_no"))))
-    compared = _ordered_words(lines, rarity).distinct().join(words, ["doc_id", "doc", "line_no"]).checkpoint()
+             .where(F.array_contains("wanted", F.col("line_no"))).drop("wanted"))
+    compared = stored(_ordered_words(lines, rarity).join(words, ["doc_id", "doc", "line_no"]), "compared_lines")
     similar = """a.word = b.word and struct(b.doc_id, b.line_no) < struct(a.doc_id, a.line_no)
         and 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
         and 9 * size(array_intersect(a.words, b.words)) >= 4 * (a.n + b.n)"""
@@ -128,8 +130,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
 
 def with_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents and ``repeated``, the places of their repeated lines (from 0; null if none)."""
-    gone = (repeated_lines(documents).groupBy("doc_id", "doc").agg(F.sort_array(F.collect_list("line_no")).alias("repeated"))
-            .withColumnsRenamed({"doc_id": "_id", "doc": "_doc"}))
+    gone = repeated_lines(documents).groupBy("doc_id", "doc").agg(F.sort_array(F.collect_list("line_no")).alias("repeated"))
+    gone = stored(gone.withColumnsRenamed({"doc_id": "_id", "doc": "_doc"}), "repeated_lines")
     return (documents.withColumns({"_id": _id(), "_doc": F.xxhash64("text")}).join(gone, ["_id", "_doc"], "left")
             .select(*documents.columns, "repeated"))
 
