@@ -121,7 +121,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
                     .join(wanted.withColumnsRenamed({"doc_id": "_id", "doc": "_doc"}), ["_id", "_doc"]), "wanted")
              .where(F.array_contains("wanted", F.col("line_no"))).drop("wanted"))
     compared = stored(_ordered_words(lines, rarity).join(words, ["doc_id", "doc", "line_no"]), "compared_lines")
-    similar = """a.word = b.word and struct(b.doc_id, b.line_no) < struct(a.doc_id, a.line_no)
+    similar = """a.word = b.word and struct(b.doc_id, b.line_no, b.doc) < struct(a.doc_id, a.line_no, a.doc)
         and 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
         and 9 * size(array_intersect(a.words, b.words)) >= 4 * (a.n + b.n)"""
     later = compared.alias("a").join(compared.alias("b"), F.expr(similar), "left_semi").select("doc_id", "doc", "line_no")
