@@ -28,14 +28,6 @@ _BUCKETS = 1 << 18
 _LARGEST = (1 << 63) - 1
 
 
-def _words(line: Column) -> Column:
-    """64-bit hashes of the distinct words of a line."""
-    for blank in "\t\r\x0b\x0c":
-        line = F.replace(line, F.lit(blank), F.lit(" "))
-    words = F.transform(F.split(F.lower(line), " "), lambda w: F.xxhash64(w))
-    return F.array_remove(F.array_distinct(words), F.xxhash64(F.lit("")))
-
-
 def _id() -> Column:
     return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LARGEST))
 
@@ -47,85 +39,74 @@ def _lines(documents: DataFrame, *keep: str) -> DataFrame:
 
 
 def _rarity(documents: DataFrame) -> Column:
-    """An array: for each bucket of word hashes, 0 (rarest) to 127 by the logarithm of its count."""
+    """A byte for each bucket of word hashes: 0 (rarest) to 127, by the logarithm of its count."""
     words = documents.select(F.explode_outer(F.split(F.lower("text"), " ")).alias("w"))
     counts = (words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(_BUCKETS - 1)).cast("int").alias("bucket")).count()
               .select("bucket", F.least(F.lit(127), (4 * F.log2("count")).cast("int")).alias("rank")).collect())
-    ranks = ["0"] * _BUCKETS
+    ranks = bytearray(_BUCKETS)
     for row in counts:
-        ranks[row.bucket] = str(row.rank)
-    return F.split(F.lit(",".join(ranks)), ",").cast("array<bigint>")
+        ranks[row.bucket] = row.rank
+    return F.lit(bytes(ranks))
 
 
-def _by_rarity(words: Column, rarity: Column) -> Column:
-    """The words, rarest first, as numbers that keep 56 bits of each hash."""
-    rank = lambda w: F.get(rarity, w.bitwiseAND(F.lit(_BUCKETS - 1)).cast("int"))
-    return F.sort_array(F.transform(words, lambda w: F.shiftleft(rank(w), 56).bitwiseOR(
-        w.bitwiseAND(F.lit((1 << 56) - 1)))))
+def _by_rarity(line: Column, rarity: Column) -> Column:
+    """31-bit hashes of the distinct words of a line, rarest first."""
+    for blank in "\t\r\x0b\x0c":
+        line = F.replace(line, F.lit(blank), F.lit(" "))
 
+    def ranked(word: Column) -> Column:
+        bucket = F.xxhash64(word).bitwiseAND(F.lit(_BUCKETS - 1)).cast("int")
+        rank = F.ascii(F.substring(rarity, bucket + 1, F.lit(1)).cast("string")).cast("bigint")
+        return F.shiftleft(rank, 56).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << 56) - 1)))
 
-def _sketch() -> Column:
-    """Parities of 64 classes of words: sets that differ in d words differ in at most d bits."""
-    return F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, cast(w & 63 as int)))")
+    words = F.transform(F.array_remove(F.split(F.lower(line), " "), ""), ranked)
+    return F.transform(F.sort_array(F.array_distinct(words)), lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
 
 
-def _ordered_words(lines: DataFrame, rarity: Column) -> DataFrame:
-    """Lines with their ``words``, rarest first, and the number ``n`` of them."""
+def _line_sets(documents: DataFrame, rarity: Column) -> DataFrame:
+    """(doc_id, doc, line_no, same, words) of every line with a word; equal sets have the same ``same``."""
     # An outer generator keeps the optimizer from computing the words again for each use.
-    words = F.explode_outer(F.array(_by_rarity(_words(F.col("line")), rarity)))
-    return lines.select("doc_id", "doc", "line_no", words.alias("words")).withColumn("n", F.size("words"))
-
+    words = F.explode_outer(F.array(_by_rarity(F.col("line"), rarity)))
+    return (_lines(documents).select("doc_id", "doc", "line_no", words.alias("words")).where(F.size("words") > 0)
+            .withColumn("same", F.xxhash64("words")))
 
-def _rare_words(lines: DataFrame) -> DataFrame:
-    """A row for each rare ``word`` of a line, ``at`` its place among the words.
 
-    Lines with the same words have the same ``same``.
-    """
-    rare = F.expr("slice(words, 1, n - cast(ceil(n * 0.8D) as int) + 1)")
-    return (lines.select("doc_id", "doc", "line_no", "n", F.xxhash64("words").alias("same"),
-                         _sketch().alias("sketch"), rare.alias("rare"))
-            .select("doc_id", "doc", "line_no", "n", "same", "sketch", F.posexplode_outer("rare").alias("at", "word"))
-            .where("word is not null"))
+def _sketch() -> Column:
+    """Parities of 64 classes of words: sets that differ in d words differ in at most d bits."""
+    return F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
 
 
-def _with_partner(posted: DataFrame, other: str) -> DataFrame:
-    """The rows whose word is also in another line, as told by ``other``, that may be similar.
+def _likely(sets: DataFrame) -> DataFrame:
+    """(same, word) of the sets that may be similar to another one whose first shared word is ``word``.
 
-    Both sides use every column, so that Spark computes and shuffles them once.
+    Two sets that share the word before as well are left to that word.
     """
+    rare = (sets.select("same", "words", F.size("words").alias("n"), _sketch().alias("sketch"),
+                        F.posexplode(F.expr("slice(words, 1, size(words) div 5 + 1)")).alias("at", "word"))
+            .select("same", "n", "sketch", "at", "word",
+                    F.coalesce(F.get("words", F.col("at") - 1), F.lit(-1)).alias("before")))
     # shared / union >= 0.8 means 9 * shared >= 4 * (a.n + b.n), so the sets differ in a ninth of that sum at most
-    possible = f"""a.word = b.word and {other}
-        and 9 * (least(a.n - a.at, b.n - b.at) + least(a.at, b.at)) >= 4 * (a.n + b.n)
-        and 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
-        and (a.same = b.same or 9 * bit_count(a.sketch ^ b.sketch) <= a.n + b.n)"""
-    return posted.alias("a").join(posted.alias("b"), F.expr(possible), "left_semi")
+    possible = """a.word = b.word and a.same <> b.same and (a.at = 0 or a.before <> b.before)
+        and 9 * least(a.n - a.at, b.n - b.at) >= 4 * (a.n + b.n)
+        and 9 * bit_count(a.sketch ^ b.sketch) <= a.n + b.n"""
+    return rare.alias("a").join(rare.alias("b"), F.expr(possible), "left_semi").select("same", "word")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, doc, line_no) of every line that is similar to an earlier one."""
     rarity = _rarity(documents)
-    likely = stored(_with_partner(_rare_words(_ordered_words(_lines(documents), rarity)),
-                                  "not (b.doc_id = a.doc_id and b.line_no = a.line_no and b.doc = a.doc)"), "likely_lines")
-    place = F.struct("doc_id", "line_no", "doc")
-    # lines with the same words find each other by every rare word, so one of them stands for the line
-    lines = likely.where("at = 0").select("doc_id", "doc", "line_no", "same")
-    firsts = stored(lines.groupBy("same").agg(F.min(place).alias("first")), "first_lines")
-    copies = lines.join(firsts, "same").where(place != F.col("first")).select("doc_id", "doc", "line_no")
-
-    # the first of them is compared, and only if different lines may be similar to it
-    rest = (likely.groupBy("same", "word", "at", "n", "sketch").agg(F.min(place).alias("first"))
-            .select("first.*", "same", "word", "at", "n", "sketch"))
-    words = stored(_with_partner(rest, "a.same <> b.same").select("doc_id", "doc", "line_no", "word"), "shared_words")
-    wanted = stored(words.groupBy("doc_id", "doc").agg(F.collect_set("line_no").alias("wanted")), "wanted_lines")
-    lines = (_lines(documents.withColumns({"_id": _id(), "_doc": F.xxhash64("text")})
-                    .join(wanted.withColumnsRenamed({"doc_id": "_id", "doc": "_doc"}), ["_id", "_doc"]), "wanted")
-             .where(F.array_contains("wanted", F.col("line_no"))).drop("wanted"))
-    compared = stored(_ordered_words(lines, rarity).join(words, ["doc_id", "doc", "line_no"]), "compared_lines")
-    similar = """a.word = b.word and struct(b.doc_id, b.line_no, b.doc) < struct(a.doc_id, a.line_no, a.doc)
-        and 5 * least(a.n, b.n) >= 4 * greatest(a.n, b.n)
-        and 9 * size(array_intersect(a.words, b.words)) >= 4 * (a.n + b.n)"""
-    later = compared.alias("a").join(compared.alias("b"), F.expr(similar), "left_semi").select("doc_id", "doc", "line_no")
-    return copies.union(later).distinct()
+    lines = _line_sets(documents, rarity)
+    # One aggregate holds all that is needed of a set, so that Spark computes and shuffles the sets once.
+    sets = (lines.groupBy("same").agg(F.min(F.struct("doc_id", "line_no", "doc", "words")).alias("first"))
+            .select("same", F.struct("first.doc_id", "first.line_no", "first.doc").alias("first"), "first.words"))
+    compared = _likely(sets).join(sets, "same")
+    similar = """a.word = b.word and b.first < a.first
+        and 9 * size(array_intersect(a.words, b.words)) >= 4 * (size(a.words) + size(b.words))"""
+    later = compared.alias("a").join(compared.alias("b"), F.expr(similar), "left_semi").select("same").distinct()
+    verdicts = stored(sets.select("same", "first").join(later.withColumn("later", F.lit(True)), "same", "left"), "line_sets")
+    return (lines.select("doc_id", "doc", "line_no", "same").join(verdicts, "same")
+            .where(F.col("later").isNotNull() | (F.struct("doc_id", "line_no", "doc") != F.col("first")))
+            .select("doc_id", "doc", "line_no"))
 
 
 def with_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -150,6 +131,7 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
 def document_repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and repeated lines of every document of the ``documents`` table."""
-    marked = with_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
-    return marked.select("doc_id", F.size(F.split(F.coalesce("text", F.lit("")), "\n")).alias("n_lines"),
+    lines = F.size(F.split(F.coalesce("text", F.lit("")), "\n"))
+    marked = with_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text", lines.alias("n_lines")))
+    return marked.select("doc_id", "n_lines",
                          F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))
