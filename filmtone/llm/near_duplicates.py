@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtone.llm.components import connected_components
+from filmtone.llm.rarity import ranked, rarity_table
 from filmtone.llm.words import hash_spans, mix, split_words, text_slices, windows
 from filmtone.session import ensure_checkpoint_dir
 from filmtone.sources.tables import read_table
@@ -114,7 +115,7 @@ def _sketches(bounds: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _sets_of(documents: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
-    """(node, shingles, sketch) of the ``wanted`` (doc_id, node).
+    """(node, shingles, sketch) of the ``wanted`` (doc_id, node), one document for each node.
 
     A bit table of the wanted ids, of fixed size, keeps most other texts from
     being split and moved again; the join that follows is exact.
@@ -137,7 +138,7 @@ def _sets_of(documents: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame
 
     rows = documents.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
     return (rows.mapInArrow(scan, "doc_id long, node long, shingles array<long>, sketch array<long>")
-            .join(wanted, ["doc_id", "node"]).dropDuplicates(["node"]).select("node", "shingles", "sketch"))
+            .join(wanted, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"]).select("node", "shingles", "sketch"))
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -177,16 +178,13 @@ def _remaining_pairs(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     rule out most of the others before a pair is made.
     """
     sketch = [f"s{i}" for i in range(_SKETCH)]
-    held = nodes.join(sets, "node").withColumn("size", F.size("shingles")).checkpoint()
-    rows = held.select("node", "component", "size", F.explode("shingles").alias("shingle"))
-    counts = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"), (F.min("component") < F.max("component")).alias("mixed"))
-    rarest = F.sort_array(F.collect_list(F.struct("n", "shingle", "mixed")))
-    prefix = F.expr(f"size - cast(ceil(size * {PERCENT} / 100) as int) + 1")
-    rare = (rows.join(counts.checkpoint(), "shingle").groupBy("node", "component", "size").agg(rarest.alias("s"))
-            .select("node", "component", "size", F.explode(F.slice("s", F.lit(1), prefix)).alias("s"))
-            .where("s.mixed").select("node", "component", "size", "s.shingle"))
-    rare = (rare.join(held.select("node", *[F.col("sketch")[i].alias(c) for i, c in enumerate(sketch)]), "node")
-            .select("node", "component", "size", "shingle", *sketch).checkpoint())
+    held = nodes.join(sets, "node").checkpoint()
+    rarity = rarity_table(held.select(F.explode("shingles")))
+    rarest = F.sort_array(F.transform("shingles", lambda s: ranked(s, rarity)))
+    prefix = F.expr(f"size(shingles) - cast(ceil(size(shingles) * {PERCENT} / 100) as int) + 1")
+    rare = held.select("node", "component", F.size("shingles").alias("size"),
+                       F.explode(F.slice(rarest, F.lit(1), prefix)).alias("shingle"),
+                       *[F.col("sketch")[i].alias(c) for i, c in enumerate(sketch)])
     differing = " + ".join(f"bit_count(a.{c} ^ b.{c})" for c in sketch)
     similar = f"""a.shingle = b.shingle and a.component < b.component
         and 100 * least(a.size, b.size) >= {PERCENT} * greatest(a.size, b.size)

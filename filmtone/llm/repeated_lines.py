@@ -20,11 +20,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmtone.llm.rarity import ranked, rarity_table
 from filmtone.session import stored
 from filmtone.sources.tables import read_table
 
-#: Buckets of the table of word counts.
-_BUCKETS = 1 << 18
 _LARGEST = (1 << 63) - 1
 
 
@@ -38,28 +37,12 @@ def _lines(documents: DataFrame, *keep: str) -> DataFrame:
     return docs.select("doc_id", "doc", *keep, F.posexplode_outer(F.split("text", "\n")).alias("line_no", "line"))
 
 
-def _rarity(documents: DataFrame) -> Column:
-    """A byte for each bucket of word hashes: 0 (rarest) to 127, by the logarithm of its count."""
-    words = documents.select(F.explode_outer(F.split(F.lower("text"), " ")).alias("w"))
-    counts = (words.groupBy(F.xxhash64("w").bitwiseAND(F.lit(_BUCKETS - 1)).cast("int").alias("bucket")).count()
-              .select("bucket", F.least(F.lit(127), (4 * F.log2("count")).cast("int")).alias("rank")).collect())
-    ranks = bytearray(_BUCKETS)
-    for row in counts:
-        ranks[row.bucket] = row.rank
-    return F.lit(bytes(ranks))
-
-
 def _by_rarity(line: Column, rarity: Column) -> Column:
     """31-bit hashes of the distinct words of a line, rarest first."""
     for blank in "\t\r\x0b\x0c":
         line = F.replace(line, F.lit(blank), F.lit(" "))
 
-    def ranked(word: Column) -> Column:
-        bucket = F.xxhash64(word).bitwiseAND(F.lit(_BUCKETS - 1)).cast("int")
-        rank = F.ascii(F.substring(rarity, bucket + 1, F.lit(1)).cast("string")).cast("bigint")
-        return F.shiftleft(rank, 56).bitwiseOR(F.xxhash64(word).bitwiseAND(F.lit((1 << 56) - 1)))
-
-    words = F.transform(F.array_remove(F.split(F.lower(line), " "), ""), ranked)
+    words = F.transform(F.array_remove(F.split(F.lower(line), " "), ""), lambda w: ranked(F.xxhash64(w), rarity))
     return F.transform(F.sort_array(F.array_distinct(words)), lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
 
 
@@ -94,7 +77,8 @@ def _likely(sets: DataFrame) -> DataFrame:
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, doc, line_no) of every line that is similar to an earlier one."""
-    rarity = _rarity(documents)
+    words = documents.select(F.explode_outer(F.split(F.lower("text"), " ")).alias("word"))
+    rarity = rarity_table(words.select(F.xxhash64("word")))
     lines = _line_sets(documents, rarity)
     # One aggregate holds all that is needed of a set, so that Spark computes and shuffles the sets once.
     sets = (lines.groupBy("same").agg(F.min(F.struct("doc_id", "line_no", "doc", "words")).alias("first"))
