@@ -45,7 +45,8 @@ def _parsed(lines: DataFrame) -> DataFrame:
     line = _without_trailing_cr(F.col("line"))
     raw = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_QUOTED_FIELD), 1)
     fields = F.transform(raw, _unquote)
-    return lines.select("file_name", "line_no", "line", fields.alias("_f"))
+    # Spark copies a plain expression to each of its uses, but not past a generator: each line is parsed once.
+    return lines.select("file_name", "line_no", "line", F.explode_outer(F.array(fields)).alias("_f"))
 
 
 def _field(i: int) -> Column:
