@@ -2,11 +2,11 @@
 
 Navigation, slogans and notices stand on many pages of one host.  Each
 normalised line (case and white space folded) is hashed, and the documents of
-the host that hold it are counted.  Copies and near copies of a document count
-once: they share, nearly always, the lowest hash of their word triples, so
-distinct values of that hash are counted.  Lines above the limits are removed,
-and a document is rejected if more than half of its words go with them.  Very
-short and very repetitive documents are rejected too.
+the host that hold it are counted.  Documents whose normalised lines are all
+equal are copies and count once.  Any other difference makes two documents, since
+pages made up mostly of a host's repeated lines differ in few words.  Lines above
+the limits are removed, and a document is rejected if more than half of its words
+go with them.  Very short and very repetitive documents are rejected too.
 
 Null or empty texts have no words and are rejected.  A null host is a host of
 its own.  Repeated rows, also with the same ``doc_id``, are each judged.
@@ -35,7 +35,7 @@ MAX_REMOVED = 0.5
 MIN_WORDS, MAX_REPEATED = 50, 0.5
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = ", ".join(f"{c} long" for c in _COUNTS) + ", family long, lines array<long>, line_words array<long>"
+_MEASURES = ", ".join(f"{c} long" for c in _COUNTS) + ", content long, lines array<long>, line_words array<long>"
 _SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
@@ -63,10 +63,10 @@ def _measure_slice(data, offsets) -> dict:
     repeated = np.zeros(len(rows), bool)
     for i in range(3):
         repeated[at[counts[inverse] > 1] + i] = True
-    family = np.full(n, np.iinfo(np.int64).max)
-    np.minimum.at(family, rows[at], triples.view(np.int64))
 
     line_rows, hashes, line_words, starts, ends = _line_hashes(data, offsets)
+    first_lines = np.searchsorted(line_rows, np.arange(n + 1))
+    content = hash_spans(hashes >> np.uint64(1), first_lines[:-1], first_lines[1:])
     ends = ends - (data[ends - 1] == 0x0A)
     _, first = np.unique(within(hash_spans(data, starts, ends), line_rows), return_index=True)
     _, one, inverse = np.unique(within(hashes, line_rows), return_index=True, return_inverse=True)
@@ -76,7 +76,7 @@ def _measure_slice(data, offsets) -> dict:
     return {
         "n_words": np.diff(words.bounds), "word_chars": total(rows, characters[words.ends] - characters[words.starts]),
         "n_symbols": np.diff(symbols[offsets]), "n_dup_lines": total(line_rows) - total(line_rows[first]),
-        "n_repeat_words": total(rows[repeated]), "family": family,
+        "n_repeat_words": total(rows[repeated]), "content": content.view(np.int64),
         "lines": pa.ListArray.from_arrays(bounds, hashes[one][order].view(np.int64)),
         "line_words": pa.ListArray.from_arrays(bounds, line_words),
     }
@@ -100,16 +100,16 @@ def measure(documents: DataFrame, keep: list[str]) -> DataFrame:
 
 def _line_rows(measured: DataFrame) -> DataFrame:
     """A row for each different line of each document; ``key`` names the line within its host."""
-    lines = measured.select("_row", "source", "family", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
-    return lines.select("_row", "source", "family", F.col("l.lines").alias("line"), "l.line_words",
+    lines = measured.select("_row", "source", "content", F.explode(F.arrays_zip("lines", "line_words")).alias("l"))
+    return lines.select("_row", "source", "content", F.col("l.lines").alias("line"), "l.line_words",
                         F.xxhash64(F.col("source"), F.col("l.lines")).alias("key"))
 
 
 def frequent_lines(measured: DataFrame) -> DataFrame:
     """The ``key`` of every line above the limits."""
-    hosts = measured.groupBy("source").agg(F.countDistinct("family").alias("documents"))
+    hosts = measured.groupBy("source").agg(F.countDistinct("content").alias("documents"))
     held = (_line_rows(measured).groupBy("key")
-            .agg(F.countDistinct("family").alias("n"), F.first("source").alias("host"))
+            .agg(F.countDistinct("content").alias("n"), F.first("source").alias("host"))
             .where(F.col("n") >= MIN_DOCUMENTS))
     return (held.join(hosts, F.col("host").eqNullSafe(F.col("source")))
             .where(F.col("n") >= MIN_SHARE * F.col("documents")).select("key"))

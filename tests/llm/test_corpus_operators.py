@@ -85,6 +85,14 @@ def test_copies_do_not_make_a_line_frequent(spark):
     assert quality.clean_documents(docs).count() == 50
 
 
+def test_documents_made_up_mostly_of_repeated_lines_are_rejected(spark):
+    rng = random.Random(8)
+    shared = [sentence(rng, 20, 5000) for _ in range(3)]
+    texts = ["\n".join([*shared, sentence(rng, 10, 5000)]) for _ in range(20)] + [sentence(rng, 70, 5000) for _ in range(20)]
+    docs = spark.createDataFrame([(i, t, "en", "a", 0, 0) for i, t in enumerate(texts)], SCHEMA)
+    assert {r.doc_id for r in quality.judge(docs, ["doc_id"]).where("kept").collect()} == set(range(20, 40))
+
+
 def test_near_duplicates_match_all_pairs(documents, rows):
     sets = []
     for row in rows:
