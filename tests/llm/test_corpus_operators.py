@@ -145,6 +145,19 @@ def test_changed_passages_are_found(spark):
     assert found[0].n_equal == 79 and found[0].start_word == 0
 
 
+def test_passages_at_the_limit_of_equal_words_are_found(spark):
+    rng = random.Random(10)
+    texts = []
+    for _ in range(200):
+        shared = sentence(rng, 60, 90_000).split()
+        changed = list(shared)
+        for at in rng.sample(range(2, 58), 10):
+            changed[at] = f"new{at}"
+        texts += [" ".join(shared), " ".join(changed)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found}) >= 196
+
+
 def test_packing_keeps_every_token_once(documents, rows):
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
