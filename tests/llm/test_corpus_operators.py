@@ -145,6 +145,18 @@ def test_changed_passages_are_found(spark):
     assert found[0].n_equal == 79 and found[0].start_word == 0
 
 
+def test_passages_are_found_though_earlier_documents_hold_parts(spark):
+    rng = random.Random(9)
+    texts, expected = [], set()
+    for i in range(0, 120, 4):
+        shared = sentence(rng, 60, 90_000).split()
+        for part in (shared[:40], shared[20:], shared, shared):
+            texts.append(" ".join([sentence(rng, 30, 90_000), *part, sentence(rng, 30, 90_000)]))
+        expected.add((i + 3, i + 2))
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == expected
+
+
 def test_passages_at_the_limit_of_equal_words_are_found(spark):
     rng = random.Random(10)
     texts = []
@@ -158,6 +170,12 @@ def test_passages_at_the_limit_of_equal_words_are_found(spark):
     assert len({r.doc_id for r in found}) >= 196
 
 
+def test_passages_that_repeat_one_word_are_found(spark):
+    texts = [" ".join([f"word{i // 2}"] * 70) for i in range(40)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(i + 1, i) for i in range(0, 40, 2)}
+
+
 def test_packing_keeps_every_token_once(documents, rows):
     tokenizer = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
