@@ -30,7 +30,7 @@ from filmtone.sources.tables import read_table
 
 MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2000
 #: Text that a task mines at a time, in bytes.
-PART_BYTES = 32 << 20
+PART_BYTES = 24 << 20
 #: Candidates are marked in a table of so many bits; when full, it lets more through, which costs time only.
 _TABLE_BITS = 27
 
@@ -54,27 +54,33 @@ class _Part:
         words = split_words(_AS_SPACE[data], offsets)
         rows = words.rows
         runs = np.cumsum(_BREAK[data])[words.starts] + rows + self.n_runs
-        self.slices.append((words.hashes, runs, languages[rows], words.starts + self.n_bytes, words.ends + self.n_bytes,
-                            _LOWER[data]))
-        self.n_runs += len(data) + len(offsets)
+        places = (runs, languages[rows], words.starts + self.n_bytes, words.ends + self.n_bytes)
+        self.slices.append((words.hashes, *(x.astype(np.int32) for x in places), _LOWER[data]))
+        self.n_runs = int(runs[-1]) + 1 if len(runs) else self.n_runs
         self.n_bytes += len(data)
 
-    def phrases(self, wanted) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def phrases(self, wanted, keys: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """(length, keys, counts, first words) of the phrases that ``wanted(keys, counts)`` keeps.
 
         A phrase is looked at only if what it begins and ends with was kept.  Length 0 stands for all
-        words of a language.
+        words of a language.  ``keys`` are those of the languages.  Can be called once.
         """
         hashes, runs, self.languages, self.starts, self.ends, self.data = map(np.concatenate, zip(*self.slices))
+        self.slices, keys = None, np.array(keys, np.uint64)
         found, first, counts = np.unique(self.languages, return_index=True, return_counts=True)
-        yield 0, found, counts, first
-        at, keys = np.arange(len(hashes)), mix(self.languages + hashes)
+        yield 0, keys[found], counts, first
+        at, keys = np.arange(len(hashes), dtype=np.int32), mix(keys[self.languages] + hashes)
         for length in range(1, MAX_WORDS + 1):
-            found, first, inverse, counts = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            kept = wanted(found, counts)
-            yield length, found[kept], counts[kept], at[first[kept]]
-            kept = kept[inverse]
-            at, keys = at[kept], keys[kept]
+            order = np.argsort(keys)
+            ordered = keys[order]
+            begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
+            counts = np.diff(np.append(begins, len(ordered)))
+            kept = wanted(ordered[begins], counts)
+            yield length, ordered[begins[kept]], counts[kept], at[order[begins[kept]]]
+            del ordered
+            order = np.sort(order[np.repeat(kept, counts)])
+            at, keys = at[order], keys[order]
+            del order
             longer = np.flatnonzero((np.diff(at) == 1) & (runs[np.minimum(at[:-1] + length, len(runs) - 1)] == runs[at[:-1]]))
             at, keys = at[longer], mix(keys[longer] * np.uint64(3) + hashes[at[longer] + length])
 
@@ -83,21 +89,18 @@ class _Part:
         return b" ".join(self.data[a:b].tobytes() for a, b in spans).decode()
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Part, dict[int, str]]]:
-    """The texts of a task in parts that are not much larger than PART_BYTES, and the languages by key."""
-    part, names = _Part(), {}
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Part, list[str]]]:
+    """The texts of a task in parts that are not much larger than PART_BYTES, with the languages' names."""
+    part, places = _Part(), {}
     for batch in batches:
-        languages = batch["lang"].to_pylist()
-        keys = {lang: _language_key(lang) for lang in set(languages)}
-        names |= {key: lang for lang, key in keys.items()}
-        languages = np.array([keys[lang] for lang in languages], np.uint64)
+        languages = np.array([places.setdefault(lang, len(places)) for lang in batch["lang"].to_pylist()], np.int32)
         for first, data, offsets in text_slices(batch["text"]):
             part.add(data, offsets, languages[first:first + len(offsets) - 1])
             if part.n_bytes >= 2 * PART_BYTES:
-                yield part, names
+                yield part, list(places)
                 part = _Part()
     if part.slices:
-        yield part, names
+        yield part, list(places)
 
 
 def _candidates(texts: DataFrame, min_count: int, total_bytes: int) -> DataFrame:
@@ -106,7 +109,7 @@ def _candidates(texts: DataFrame, min_count: int, total_bytes: int) -> DataFrame
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, names in _parts(batches):
             enough = -(-min_count * part.n_bytes // total_bytes)
-            for length, keys, _, first in part.phrases(lambda _, counts: counts >= enough):
+            for length, keys, _, first in part.phrases(lambda _, counts: counts >= enough, list(map(_language_key, names))):
                 yield pa.RecordBatch.from_pydict({
                     "key": keys.view(np.int64), "lang": [names[key] for key in part.languages[first].tolist()],
                     "length": np.full(len(keys), length, np.int32),
@@ -137,8 +140,8 @@ def _counts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
             place = keys & np.uint64((1 << _TABLE_BITS) - 1)
             return held.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
-        for part, _ in _parts(batches):
-            for _, keys, counts, _ in part.phrases(marked):
+        for part, names in _parts(batches):
+            for _, keys, counts, _ in part.phrases(marked, list(map(_language_key, names))):
                 yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "f": counts})
 
     counts = texts.mapInArrow(scan, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
