@@ -5,10 +5,10 @@ conversations that start with it are its members, and the root, which has no
 turns, has all of them.  What members share has to be computed or stored once
 only, which ``saved_tokens`` adds up.
 
-Subtree totals come from tree contraction, in rounds of joins.  Each round adds
-the leaves to their parents, then takes out about a third of the nodes that
-have one child, so that long unbranched stretches need few rounds too.  The
-nodes taken out get their totals afterwards, in reverse order.
+Subtree totals come from tree contraction, in rounds of joins.  Each round takes
+out all nodes that have one child, then adds the leaves to their parents, so few
+rounds are left however deep the tree is.  The nodes taken out get their totals
+afterwards, in reverse order.
 
 Turns are ordered by ``turn``, nulls first, ties by role and text.  Null roles and
 texts are empty.  Repeated rows are repeated turns.  A null ``conv_id`` is left out.
@@ -83,6 +83,23 @@ def _message(to: str, leaves: Column, saved: Column, gone: Column, other: Column
     return [value.cast("bigint").alias(name) for name, value in columns.items()]
 
 
+def _stretches(single: DataFrame) -> DataFrame:
+    """(node, parent, end, leaves, saved): for nodes with one child, sums down to the next node with more or none.
+
+    Each step doubles how far a node looks ahead.
+    """
+    found = single.select("node", "parent", F.col("child").alias("end"), "leaves", "saved", F.lit(True).alias("moved"))
+    while True:
+        ahead = found.select(F.col("node").alias("end"), F.col("end").alias("_end"), F.col("leaves").alias("_leaves"),
+                             F.col("saved").alias("_saved"))
+        plus = lambda name: (F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name)
+        found = found.join(ahead, "end", "left").select(
+            "node", "parent", F.coalesce("_end", "end").alias("end"), plus("leaves"), plus("saved"),
+            F.col("_end").isNotNull().alias("moved")).checkpoint()
+        if found.where("moved").isEmpty():
+            return found.drop("moved")
+
+
 def _together(parts: list[DataFrame]) -> DataFrame:
     """The rows of all parts, in no more partitions than a shuffle has."""
     return reduce(DataFrame.union, parts).coalesce(int(parts[0].sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -103,20 +120,19 @@ def subtree_totals(tree: DataFrame) -> DataFrame:
         F.coalesce("n_live", zero).alias("n_live"), F.coalesce("child", zero).alias("child")).checkpoint()
     done, taken_out = [], []
     while not live.isEmpty():
+        alone = (F.col("n_live") == 1) & F.col("parent").isNotNull()
+        out = _stretches(live.where(alone))
+        taken_out.append(out.select("node", F.col("end").alias("child"), "leaves", "saved"))
+        first = out.join(out.select(F.col("node").alias("parent")), "parent", "left_anti")
+        to_parent = _message("parent", F.col("leaves"), F.col("saved"), zero,
+                             F.col("node").bitwiseXOR(F.col("end")), F.lit(None))
+        to_end = _message("end", zero, zero, zero, zero, F.col("parent"))
+        live = _received(live.where(~alone), first.select(*to_parent).union(first.select(*to_end))).checkpoint()
+
         leaves = live.where("n_live = 0")
         done.append(leaves.select("node", F.col("leaves").alias("n_leaves"), "saved"))
-        live = _received(live.where("n_live > 0"), leaves.where("parent is not null").select(
-            *_message("parent", F.col("leaves"), F.col("saved"), F.lit(1), F.col("node"), F.lit(None)))).checkpoint()
-
-        drawn = lambda name: F.xxhash64(name, F.lit(len(done)))  # the lowest of three goes, so never two neighbours
-        alone = ((F.col("n_live") == 1) & F.col("parent").isNotNull()
-                 & (drawn("node") < drawn("child")) & (drawn("node") < drawn("parent")))
-        out = live.where(alone)
-        taken_out.append(out.select("node", "child", "leaves", "saved"))
-        to_parent = _message("parent", F.col("leaves"), F.col("saved"), zero,
-                             F.col("node").bitwiseXOR(F.col("child")), F.lit(None))
-        to_child = _message("child", zero, zero, zero, zero, F.col("parent"))
-        live = _received(live.where(~alone), out.select(*to_parent).union(out.select(*to_child))).checkpoint()
+        to_parent = _message("parent", F.col("leaves"), F.col("saved"), F.lit(1), F.col("node"), F.lit(None))
+        live = _received(live.where("n_live > 0"), leaves.where("parent is not null").select(*to_parent)).checkpoint()
     for out in reversed(taken_out):
         below = _together(done).select(F.col("node").alias("child"), F.col("n_leaves").alias("_n"), F.col("saved").alias("_s"))
         done.append(out.join(below, "child").select("node", (F.col("leaves") + F.col("_n")).alias("n_leaves"),
