@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,78 +41,97 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 
 
+@lru_cache(maxsize=None)
 def _language_key(lang: str) -> int:
     return int.from_bytes(hashlib.sha256(lang.encode()).digest()[:8], "little")
 
 
 class _Part:
-    """The words of some texts: hash, language and place of each, and ``run``, which changes where phrases end."""
+    """The words of some texts: hash and place of each, and whether no phrase reaches it from before.
 
-    def __init__(self):
-        self.slices, self.n_bytes, self.n_runs = [], 0, 0
+    ``names`` lists the languages, also those that come later.
+    """
+
+    def __init__(self, names: list[str]):
+        self.names, self.slices, self.n_bytes = names, [], 0
+
+    def _keys(self, languages: np.ndarray) -> np.ndarray:
+        return np.array(list(map(_language_key, self.names)), np.uint64)[languages]
 
     def add(self, data: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> None:
         words = split_words(_AS_SPACE[data], offsets)
         rows = words.rows
-        runs = np.cumsum(_BREAK[data])[words.starts] + rows + self.n_runs
-        places = (runs, languages[rows], words.starts + self.n_bytes, words.ends + self.n_bytes)
-        self.slices.append((words.hashes, *(x.astype(np.int32) for x in places), _LOWER[data]))
-        self.n_runs = int(runs[-1]) + 1 if len(runs) else self.n_runs
+        runs = np.cumsum(_BREAK[data])[words.starts] + rows
+        begins = np.diff(runs, prepend=-1) != 0
+        self.slices.append((mix(self._keys(languages)[rows] + words.hashes), begins,
+                            (words.starts + self.n_bytes).astype(np.int32), (words.ends + self.n_bytes).astype(np.int32),
+                            _LOWER[data], np.diff(words.bounds), languages))
         self.n_bytes += len(data)
 
-    def phrases(self, wanted, keys: list[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    def phrases(self, wanted) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """(length, keys, counts, first words) of the phrases that ``wanted(keys, counts)`` keeps.
 
         A phrase is looked at only if what it begins and ends with was kept.  Length 0 stands for all
-        words of a language.  ``keys`` are those of the languages.  Can be called once.
+        words of a language.  Can be called once.
         """
-        hashes, runs, self.languages, self.starts, self.ends, self.data = map(np.concatenate, zip(*self.slices))
-        self.slices, keys = None, np.array(keys, np.uint64)
-        found, first, counts = np.unique(self.languages, return_index=True, return_counts=True)
-        yield 0, keys[found], counts, first
-        at, keys = np.arange(len(hashes), dtype=np.int32), mix(keys[self.languages] + hashes)
+        columns, joined = list(zip(*self.slices)), []
+        self.slices = None
+        while columns:
+            joined.append(np.concatenate(columns.pop(0)))  # one by one, so that memory never holds all of them twice
+        hashes, begins, self.starts, self.ends, self.data, n_words, self.languages = joined
+        self.bounds = np.cumsum(n_words)
+        for language in np.unique(self.languages[n_words > 0]):
+            texts = (self.languages == language) & (n_words > 0)
+            first = self.bounds[texts][:1] - n_words[texts][:1]
+            yield 0, self._keys(np.array([language])), n_words[texts].sum(keepdims=True), first
+        at, keys = np.arange(len(hashes), dtype=np.int32), hashes
         for length in range(1, MAX_WORDS + 1):
-            order = np.argsort(keys)
-            ordered = keys[order]
-            begins = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
-            counts = np.diff(np.append(begins, len(ordered)))
-            kept = wanted(ordered[begins], counts)
-            yield length, ordered[begins[kept]], counts[kept], at[order[begins[kept]]]
-            del ordered
-            order = np.sort(order[np.repeat(kept, counts)])
-            at, keys = at[order], keys[order]
-            del order
-            longer = np.flatnonzero((np.diff(at) == 1) & (runs[np.minimum(at[:-1] + length, len(runs) - 1)] == runs[at[:-1]]))
-            at, keys = at[longer], mix(keys[longer] * np.uint64(3) + hashes[at[longer] + length])
+            kept_words = np.zeros(len(keys), bool)
+            for share in range(8):  # by the first bits of the keys, as sorting takes memory
+                these = np.flatnonzero(keys >> np.uint64(61) == share)
+                these = these[np.argsort(keys[these])]
+                found, first, counts = np.unique(keys[these], return_index=True, return_counts=True)
+                kept = wanted(found, counts)
+                yield length, found[kept], counts[kept], at[these[first[kept]]]
+                kept_words[these[np.repeat(kept, counts)]] = True
+            at, keys = at[kept_words], keys[kept_words]
+            after = np.minimum(at[:-1] + length, len(hashes) - 1)
+            longer = np.flatnonzero((np.diff(at) == 1) & (at[:-1] + length == after) & ~begins[after])
+            at, keys = at[longer], mix(keys[longer] * np.uint64(3) + hashes[after[longer]])
+
+    def language(self, first: np.ndarray) -> list[str]:
+        return [self.names[i] for i in self.languages[np.searchsorted(self.bounds, first, "right")].tolist()]
 
     def text(self, first: int, length: int) -> str:
         spans = zip(self.starts[first:first + length].tolist(), self.ends[first:first + length].tolist())
         return b" ".join(self.data[a:b].tobytes() for a, b in spans).decode()
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[_Part, list[str]]]:
-    """The texts of a task in parts that are not much larger than PART_BYTES, with the languages' names."""
-    part, places = _Part(), {}
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
+    """The texts of a task in parts that are not much larger than PART_BYTES."""
+    places, names = {}, []
+    part = _Part(names)
     for batch in batches:
         languages = np.array([places.setdefault(lang, len(places)) for lang in batch["lang"].to_pylist()], np.int32)
+        names += list(places)[len(names):]
         for first, data, offsets in text_slices(batch["text"]):
             part.add(data, offsets, languages[first:first + len(offsets) - 1])
             if part.n_bytes >= 2 * PART_BYTES:
-                yield part, list(places)
-                part = _Part()
+                yield part
+                part = _Part(names)
     if part.slices:
-        yield part, list(places)
+        yield part
 
 
 def _candidates(texts: DataFrame, min_count: int, total_bytes: int) -> DataFrame:
     """(key, lang, length, phrase) of all phrases that reach their share of ``min_count`` in some part."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, names in _parts(batches):
+        for part in _parts(batches):
             enough = -(-min_count * part.n_bytes // total_bytes)
-            for length, keys, _, first in part.phrases(lambda _, counts: counts >= enough, list(map(_language_key, names))):
+            for length, keys, _, first in part.phrases(lambda _, counts: counts >= enough):
                 yield pa.RecordBatch.from_pydict({
-                    "key": keys.view(np.int64), "lang": [names[key] for key in part.languages[first].tolist()],
+                    "key": keys.view(np.int64), "lang": pa.array(part.language(first), pa.string()),
                     "length": np.full(len(keys), length, np.int32),
                     "phrase": pa.array([part.text(i, length) for i in first.tolist()], pa.string())})
 
@@ -140,8 +160,8 @@ def _counts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
             place = keys & np.uint64((1 << _TABLE_BITS) - 1)
             return held.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
-        for part, names in _parts(batches):
-            for _, keys, counts, _ in part.phrases(marked, list(map(_language_key, names))):
+        for part in _parts(batches):
+            for _, keys, counts, _ in part.phrases(marked):
                 yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "f": counts})
 
     counts = texts.mapInArrow(scan, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
