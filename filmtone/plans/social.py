@@ -16,11 +16,16 @@ from pyspark.sql import functions as F
 from filmtone.functions import text as T
 from filmtone.operators.naive_bayes import doc_term_counts
 from filmtone.operators.ranking import top_k
+from filmtone.operators.threads import thread_depths
 from filmtone.plans import training
 from filmtone.session import stored
 from filmtone.sources import tables
 
-WORD_TAG = "\\A[\\p{L}\\p{Nd}_]+\\z"
+# Characters of a word in a tag, a tag that is one word, and what a tag is joined by: its first
+# word or, if it starts with another character, this one.
+WORD_CHARACTER = "[\\p{L}\\p{Nd}_]"
+WORD_TAG = f"\\A{WORD_CHARACTER}+\\z"
+TAG_START = f"({WORD_CHARACTER}+|[^\\p{{L}}\\p{{Nd}}_]?)"
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -46,21 +51,21 @@ def tag_matches(posts: DataFrame, tags: DataFrame, windowed: bool = True) -> Dat
     """(post columns..., tag_id, item_id, ...) for every post that mentions a tag row.
 
     A post mentions tag g when its text holds '#' + g (case ignored) not followed
-    by a letter, digit or underscore.  Tags made of word characters only (the
-    usual case) match through the post's extracted hashtags with an equi-join;
-    any other tag is matched by pattern against the few such tag rows.
+    by a letter, digit or underscore.  Posts and tags are joined on the word that
+    follows the '#'.  That decides it for tags that are one word, the usual case;
+    others, such as ``spider-man``, are then looked up in the text.
     """
-    tag_cols = ["tag_id", "item_id", "premiere", "track_from", "track_to", "g"]
-    tags = tags.select(*tag_cols)
-    word_tags = tags.filter(F.col("g").rlike(WORD_TAG))
-    odd_tags = tags.filter(~F.col("g").rlike(WORD_TAG))
-    with_tags = posts.withColumn("g", F.explode(T.hashtags(F.col("text"))))
-    by_hashtag = with_tags.join(word_tags, "g").drop("g")
+    tags = tags.select("tag_id", "item_id", "premiere", "track_from", "track_to", "g",
+                       F.regexp_extract("g", f"\\A{TAG_START}", 1).alias("start"))
+    text = F.lower(T.as_text(F.col("text")))
+    starts = F.regexp_extract_all(text, F.lit(f"#(?={TAG_START})"), F.lit(1))
+    bare = F.when(F.regexp_like(text, F.lit(f"#(?!{WORD_CHARACTER})")), F.array(F.lit("")))
+    starts = F.array_union(starts, F.coalesce(bare, F.array().cast("array<string>")))
     quoted = F.concat(F.lit("#\\Q"), F.replace(F.col("g"), F.lit("\\E"), F.lit("\\E\\\\E\\Q")),
-                      F.lit("\\E(?![\\p{L}\\p{Nd}_])"))
-    by_pattern = (posts.join(odd_tags, F.regexp_like(F.lower(T.as_text(F.col("text"))), quoted))
-                  .drop("g"))
-    matched = by_hashtag.unionByName(by_pattern)
+                      F.lit(f"\\E(?!{WORD_CHARACTER})"))
+    matched = (posts.withColumn("start", F.explode(starts)).join(tags, "start")
+               .filter(F.when(F.col("g").rlike(WORD_TAG), True).otherwise(F.regexp_like(text, quoted)))
+               .drop("g", "start"))
     if windowed:
         matched = matched.filter(
             (F.col("track_from") <= F.col("created_at"))
@@ -78,17 +83,34 @@ def _scored(model, posts: DataFrame) -> DataFrame:
         "post_id", "prediction", "score")
 
 
+def _matched_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(post_id, item_id, created_at, text) of posts that mention a movie while it is tracked, written once."""
+    posts = tables.unique_posts(spark, base_dir, ["post_id", "created_at", "text"])
+    matches = tag_matches(posts, tracked_tags(spark, base_dir))
+    return stored(matches.select("post_id", "item_id", "created_at", "text").distinct(), "matched_posts")
+
+
 def classify_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label posts that mention a tracked movie hashtag while it is tracked."""
     model = training.train_model(training._docs(spark, base_dir))
-    posts = _posts(spark, base_dir)
-    pairs = (tag_matches(posts, tracked_tags(spark, base_dir))
-             .select("post_id", "item_id", "created_at").distinct())
-    mentioned = posts.join(pairs.select("post_id").distinct(), "post_id", "left_semi")
-    return (pairs.join(_scored(model, mentioned), "post_id")
+    matches = _matched_posts(spark, base_dir)
+    return (matches.join(_scored(model, matches.dropDuplicates(["post_id"])), "post_id")
             .select("post_id", "item_id", "created_at", "prediction", "score"))
 
 
+def movie_threads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts about a tracked movie and all replies to them, however distant, each with its own label.
+
+    Answers seldom repeat the hashtag, so without them much of a movie's reception is missed.
+    """
+    model = training.train_model(training._docs(spark, base_dir))
+    posts = tables.unique_posts(spark, base_dir, ["post_id", "in_reply_to", "text"])
+    threads = thread_depths(_matched_posts(spark, base_dir), posts.select("post_id", "in_reply_to"))
+    said = posts.join(threads.select("post_id").distinct(), "post_id", "left_semi")
+    return (threads.join(_scored(model, said), "post_id")
+            .select("post_id", "item_id", "depth", "prediction"))
+
+
 def tag_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tracked tag row: posts and authors mentioning it inside its window."""
     tags = tracked_tags(spark, base_dir)
