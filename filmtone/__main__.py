@@ -31,8 +31,7 @@ def main(argv: list[str]) -> int:
             print(row.line)
         return 0
     if command == "corpus":
-        path = corpus.write_review_file(corpus.review_sink(spark, base), argv[2])
-        print(path)
+        corpus.corpus_build(spark, base, argv[2])
         return 0
     if command == "predictions":
         lines = training.prediction_report(spark, base).select("line")

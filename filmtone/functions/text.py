@@ -35,8 +35,11 @@ def collapse_whitespace(col: Column) -> Column:
     return F.regexp_replace(col, WHITESPACE_CLASS + "+", " ")
 
 
-#: The ``&`` of a numeric reference above U+10FFFF, decimal or hex.
-BEYOND_UNICODE = (
+#: The ``&`` of a numeric reference to no character: above U+10FFFF or half of a
+#: surrogate pair (U+D800 to U+DFFF), decimal or hex.
+NO_CHARACTER = (
+    r"&(?=#0*(?:5529[6-9]|55[3-9][0-9]{2}|56[0-9]{3}|57[0-2][0-9]{2}|573[0-3][0-9]|5734[0-3])(?![0-9]))"
+    r"|&(?=#[xX]0*[dD][89a-fA-F][0-9a-fA-F]{2}(?![0-9a-fA-F]))|"
     r"&(?=#0*(?:[1-9][0-9]{7,}|(?:[2-9][0-9]{6}|1[2-9][0-9]{5}|11[2-9][0-9]{4}|111[5-9][0-9]{3}"
     r"|1114[2-9][0-9]{2}|11141[2-9][0-9]|111411[2-9])(?![0-9])))"
     r"|&(?=#[xX]0*(?:[1-9a-fA-F][0-9a-fA-F]{6,}|(?:[2-9a-fA-F][0-9a-fA-F]|1[1-9a-fA-F])[0-9a-fA-F]{4}))"
@@ -50,7 +53,7 @@ def decode_entities(col: Column) -> Column:
     left as they are, and so are references to characters that do not exist.
     Null stays null.
     """
-    col = F.regexp_replace(col, BEYOND_UNICODE, "&amp;")
+    col = F.regexp_replace(col, NO_CHARACTER, "&amp;")
     decoded = F.reflect(F.lit("org.apache.commons.text.StringEscapeUtils"),
                         F.lit("unescapeHtml4"), col)
     return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(decoded)

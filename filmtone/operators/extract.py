@@ -85,29 +85,24 @@ def reachable_offsets(movies: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first closure from offset 0 per movie: (item_id, page_offset, depth).
 
     Each round joins the frontier with the edges and drops offsets already
-    reached (anti join); rounds stop when the frontier is empty.  Frontier and
-    reached set are checkpointed every round, which keeps each round's plan
-    short and makes a lost executor recompute one round, not the whole walk.
+    reached (anti join); rounds stop when the frontier is empty.  Only what a round
+    adds is checkpointed, which keeps plans short and makes a lost executor
+    recompute one round, not the whole walk.
     """
     spark = movies.sparkSession
     ensure_checkpoint_dir(spark)
     edges = edges.select("item_id", "page_offset", "next_offset").checkpoint(eager=True)
-    frontier = (movies.select("item_id").distinct()
-                .select("item_id", F.lit(0).alias("page_offset"))).checkpoint(eager=True)
-    reached = frontier.withColumn("depth", F.lit(0))
-    depth = 0
-    while True:
-        step = (frontier.join(edges, ["item_id", "page_offset"])
-                .select("item_id", F.col("next_offset").alias("page_offset"))
-                .distinct()
-                .join(reached.select("item_id", "page_offset"), ["item_id", "page_offset"],
-                      "left_anti")).checkpoint(eager=True)
-        if step.isEmpty():
-            return reached
-        depth += 1
-        reached = reached.unionByName(step.withColumn("depth", F.lit(depth))
-                                      ).checkpoint(eager=True)
-        frontier = step
+    frontier = movies.select("item_id").distinct().select("item_id", F.lit(0).alias("page_offset"),
+                                                          F.lit(0).alias("depth")).checkpoint(eager=True)
+    reached = frontier
+    while not frontier.isEmpty():
+        frontier = (frontier.join(edges, ["item_id", "page_offset"])
+                    .select("item_id", F.col("next_offset").alias("page_offset"), (F.col("depth") + 1).alias("depth"))
+                    .distinct()
+                    .join(reached.select("item_id", "page_offset"), ["item_id", "page_offset"], "left_anti")
+                    ).checkpoint(eager=True)
+        reached = reached.unionByName(frontier)
+    return reached
 
 
 def review_blocks(html: Column) -> Column:

@@ -21,30 +21,37 @@ from filmtone.operators.naive_bayes import VARIANT, NaiveBayesModel
 COMMIT_MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders in ``folder``; none if it is not there."""
+    fs, root = file_system(spark, folder)
+    return [x.getPath().getName() for x in fs.listStatus(root) if x.isDirectory()] if fs.exists(root) else []
+
+
 def new_version(folder: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     return f"{folder.rstrip('/')}/version={stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def commit(spark: SparkSession, version: str) -> None:
-    fs, path = _fs(spark, f"{version}/{COMMIT_MARKER}")
+    fs, path = file_system(spark, f"{version}/{COMMIT_MARKER}")
     fs.create(path, True).close()
 
 
 def committed_versions(spark: SparkSession, folder: str) -> list[str]:
     """Names of the committed versions under ``folder``, oldest first."""
-    fs, root = _fs(spark, folder)
+    fs, root = file_system(spark, folder)
     if not fs.exists(root):
         return []
     names = []

@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtone.operators import extract as X
-from filmtone.operators.numbering import number_rows
-from filmtone.session import run_dir
+from filmtone.operators import page_store
+from filmtone.operators.numbering import number_blocks
+from filmtone.session import run_dir, stored
 from filmtone.sources.tables import read_table
+from filmtone.sources.text_output import read_lines, write_lines
 
 PAGE_KEY = ["item_id", "page_offset"]
 
@@ -72,8 +74,8 @@ def _reachable(spark: SparkSession, base_dir: str, review_pages: DataFrame | Non
 
 def reachable_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _review_pages(spark, base_dir)
-    stored = pages.select(*PAGE_KEY).distinct().withColumn("stored", F.lit(True))
-    return (_reachable(spark, base_dir, pages).join(stored, PAGE_KEY, "left")
+    held = pages.select(*PAGE_KEY).distinct().withColumn("stored", F.lit(True))
+    return (_reachable(spark, base_dir, pages).join(held, PAGE_KEY, "left")
             .select(*PAGE_KEY, F.col("depth").cast("int").alias("depth"),
                     F.coalesce("stored", F.lit(False)).alias("stored")))
 
@@ -102,9 +104,9 @@ def missing_pages(spark: SparkSession, base_dir: str,
 def orphan_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored pages that no walk from offset 0 reaches, or of movies not listed."""
     pages = _review_pages(spark, base_dir)
-    stored = pages.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("n_fetches"))
+    held = pages.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("n_fetches"))
     listed = _movies(spark, base_dir).withColumn("_listed", F.lit(True))
-    return (stored.join(_reachable(spark, base_dir, pages).select(*PAGE_KEY), PAGE_KEY,
+    return (held.join(_reachable(spark, base_dir, pages).select(*PAGE_KEY), PAGE_KEY,
                         "left_anti")
             .join(listed, "item_id", "left")
             .select(*PAGE_KEY, F.when(F.col("_listed"), F.lit("unlinked"))
@@ -164,25 +166,49 @@ def _reviews_of(chosen: DataFrame, keep: list[str]) -> DataFrame:
     return X.review_fields(blocks)
 
 
-def corpus_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reviews of the latest good fetch of every reachable page, before numbering."""
+def _corpus_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(item_id, page_offset, page_id, n_reviews): the latest good fetch of every reachable page."""
     pages = _review_pages(spark, base_dir)
-    chosen = _latest_page_blocks(pages, PAGE_KEY).join(
-        _reachable(spark, base_dir, pages).select(*PAGE_KEY), PAGE_KEY)
-    return _reviews_of(chosen, [*PAGE_KEY, "url", "page_id", "fetched_at"])
+    counted = X.successful(pages).select(*PAGE_KEY, "fetched_at", "page_id",
+                                         F.regexp_count("html", F.lit(X.REVIEW_BLOCK)).alias("n_reviews"))
+    return (X.latest(counted, PAGE_KEY, ["n_reviews"])
+            .join(_reachable(spark, base_dir, pages).select(*PAGE_KEY), PAGE_KEY)
+            .select(*PAGE_KEY, "page_id", "n_reviews"))
+
+
+def _numbered_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The pages of the corpus with ``first_id``, the id of their first review."""
+    return number_blocks(_corpus_pages(spark, base_dir), PAGE_KEY, "n_reviews", "first_id")
+
+
+def corpus_reviews(spark: SparkSession, base_dir: str, chosen: DataFrame | None = None) -> DataFrame:
+    """Reviews of the ``chosen`` pages, by default of the latest good fetch of every reachable page."""
+    chosen = _corpus_pages(spark, base_dir) if chosen is None else chosen
+    pages = _review_pages(spark, base_dir).join(chosen.drop(*PAGE_KEY), "page_id")
+    kept = [*PAGE_KEY, "url", "page_id", "fetched_at", *(c for c in chosen.columns if c == "first_id")]
+    return X.review_fields(X.exploded_blocks(pages, kept))
 
 
 def review_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    reviews = corpus_reviews(spark, base_dir).select(*PAGE_KEY, "pos")
-    return number_rows(reviews, [*PAGE_KEY, "pos"], "review_id")
+    """Reviews numbered in the order of movie, page and place, from the number of reviews on each page alone."""
+    pages = _numbered_pages(spark, base_dir).where("n_reviews > 0")
+    return (pages.select(*PAGE_KEY, "first_id", F.explode(F.sequence(F.lit(0), F.col("n_reviews") - 1)).alias("pos"))
+            .select(*PAGE_KEY, "pos", (F.col("first_id") + F.col("pos")).alias("review_id")))
 
 
-def corpus_build(spark: SparkSession, base_dir: str) -> DataFrame:
+def build_corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     """The numbered review corpus, in the seven fields of the review file."""
-    reviews = corpus_reviews(spark, base_dir).select(
-        *PAGE_KEY, "pos", "url", "rating", "label", "title", "body")
-    numbered = number_rows(reviews, [*PAGE_KEY, "pos"], "review_id")
-    return numbered.select("review_id", "item_id", "url", "rating", "label", "title", "body")
+    reviews = corpus_reviews(spark, base_dir, _numbered_pages(spark, base_dir))
+    return reviews.select((F.col("first_id") + F.col("pos")).alias("review_id"), "item_id", "url", "rating", "label",
+                          "title", "body")
+
+
+def corpus_build(spark: SparkSession, base_dir: str, folder: str | None = None, when: dt.datetime | None = None
+                 ) -> DataFrame:
+    """Build the review corpus and write it as the review file of the run's time ``when`` into ``folder``."""
+    corpus = stored(build_corpus(spark, base_dir), "corpus")
+    write_review_file(review_lines_of(corpus), folder or run_dir(spark, "review_file"), when)
+    return corpus
 
 
 def extraction_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,8 +236,13 @@ def review_lines_of(corpus: DataFrame) -> DataFrame:
                          line.alias("line"))
 
 
-def review_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    return review_lines_of(corpus_build(spark, base_dir))
+def review_sink(spark: SparkSession, base_dir: str, folder: str | None = None, when: dt.datetime | None = None
+                ) -> DataFrame:
+    """Write the review file of the corpus; returns its lines as they were written."""
+    corpus = stored(build_corpus(spark, base_dir), "corpus")
+    path = write_review_file(review_lines_of(corpus), folder or run_dir(spark, "review_file"), when)
+    lines = read_lines(spark, path)
+    return lines.select((F.substring_index("line", ";", 1).cast("bigint") + 1).alias("line_no"), "line")
 
 
 def review_file_name(when: dt.datetime | None = None) -> str:
@@ -221,21 +252,18 @@ def review_file_name(when: dt.datetime | None = None) -> str:
 
 
 def write_review_file(lines: DataFrame, folder: str, when: dt.datetime | None = None) -> str:
-    """Write lines in ``line_no`` order as a newline-terminated text file.
+    """Write lines in ``line_no`` order as the review file of the run's time; returns its path.
 
-    The output is a folder named like the file, holding range-ordered parts
-    (concatenated in name order they are the file); a rerun overwrites it.
+    A run that may have to be repeated passes ``when``, so that its reruns mean the same file.
     """
-    path = f"{folder.rstrip('/')}/{review_file_name(when)}"
-    (lines.repartitionByRange("line_no").sortWithinPartitions("line_no")
-     .select("line").write.mode("overwrite").text(path))
-    return path
+    return write_lines(lines, "line_no", f"{folder.rstrip('/')}/{review_file_name(when)}")
 
 
 # -- incremental corpus ----------------------------------------------------------------------
 
-MERGE_COLUMNS = ["url", "pos", "item_id", "page_offset", "rating", "label", "title", "body",
-                 "fetched_at"]
+MERGE_SCHEMA = ("url string, pos int, item_id string, page_offset int, rating int, label int, title string, "
+                "body string, fetched_at timestamp")
+MERGE_COLUMNS = [column.split()[0] for column in MERGE_SCHEMA.split(", ")]
 
 
 def page_reviews(review_pages: DataFrame) -> DataFrame:
@@ -244,41 +272,27 @@ def page_reviews(review_pages: DataFrame) -> DataFrame:
     return _reviews_of(chosen, ["url", *PAGE_KEY, "fetched_at"]).select(*MERGE_COLUMNS)
 
 
-def merge_pages(corpus: DataFrame, batch_reviews: DataFrame, batch_pages: DataFrame
-                ) -> DataFrame:
-    """Upsert a batch into a stored corpus, page by page.
+def merge_fetches(folder: str, review_pages: DataFrame) -> None:
+    """Bring newly fetched pages into the corpus kept in ``folder``; failed fetches change nothing."""
+    pages = X.latest(X.successful(review_pages), ["url"], []).select("url", "fetched_at", "page_id")
+    page_store.merge_pages(folder, pages, page_reviews(review_pages))
 
-    A page whose batch fetch is newer than the stored one replaces all of its
-    reviews (positions it no longer has disappear); an older or equal fetch
-    changes nothing, so merging the same batch twice is harmless.  Pages whose
-    newer fetches all failed are not in ``batch_pages`` and keep their reviews.
-    """
-    stored_at = corpus.groupBy("url").agg(F.max("fetched_at").alias("_stored"))
-    newer = (batch_pages.join(stored_at, "url", "left")
-             .filter(F.col("_stored").isNull() | (F.col("fetched_at") > F.col("_stored")))
-             .select("url"))
-    kept = corpus.join(newer, "url", "left_anti")
-    added = batch_reviews.join(newer, "url", "left_semi")
-    return kept.unionByName(added)
+
+def stored_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """The reviews of the corpus kept in ``folder``."""
+    return page_store.stored_table(spark, folder, "reviews", MERGE_SCHEMA)
 
 
 def corpus_merge(spark: SparkSession, base_dir: str,
-                 cutoff: dt.datetime = dt.datetime(2026, 10, 22, tzinfo=dt.timezone.utc)
-                 ) -> DataFrame:
-    """Build the corpus from fetches before ``cutoff``, then merge the later ones."""
+                 cutoff: dt.datetime = dt.datetime(2026, 10, 22, tzinfo=dt.timezone.utc),
+                 folder: str | None = None) -> DataFrame:
+    """Keep a corpus in ``folder`` with the fetches before ``cutoff``, then merge the later ones."""
     pages = _review_pages(spark, base_dir)
-    folder = run_dir(spark, "corpus_merge")
-    cut = F.lit(cutoff)
-    before = pages.filter(F.col("fetched_at") < cut)
-    after = pages.filter(F.col("fetched_at") >= cut)
-    page_reviews(before).write.mode("overwrite").parquet(f"{folder}/v0")
-    corpus = spark.read.parquet(f"{folder}/v0")
-    batch_pages = X.latest(X.successful(after), ["url"], []).select("url", "fetched_at")
-    merged = merge_pages(corpus, page_reviews(after), batch_pages)
-    merged.write.mode("overwrite").parquet(f"{folder}/v1")
-    final = spark.read.parquet(f"{folder}/v1")
+    folder = folder or run_dir(spark, "corpus_merge")
+    merge_fetches(folder, pages.filter(F.col("fetched_at") < F.lit(cutoff)))
+    merge_fetches(folder, pages.filter(F.col("fetched_at") >= F.lit(cutoff)))
     reachable = _reachable(spark, base_dir, pages).select(*PAGE_KEY)
-    return final.join(reachable, PAGE_KEY, "left_semi").select(*MERGE_COLUMNS)
+    return stored_reviews(spark, folder).join(reachable, PAGE_KEY, "left_semi").select(*MERGE_COLUMNS)
 
 
 def php_strip_tags_exact(spark: SparkSession, base_dir: str) -> DataFrame:
