@@ -121,6 +121,36 @@ def merge_files(spark: SparkSession, folder: str, version: str, docs: DataFrame)
     return _store_increment(spark, folder, state)
 
 
+def model_refresh(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Train with and without the newest review file and put the more accurate model into use.
+
+    Both are judged on the same held-out reviews.  The chosen one becomes the newest version in
+    ``folder``, where scoring jobs read it; until it is complete they keep the one before.
+    """
+    docs = training._docs(spark, base_dir)
+    newest = docs.agg(F.max("file_name")).first()[0]
+    names = {0: "previous", 1: "candidate"}
+    older = F.col("file_name") != newest
+    variants = F.when(older, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))
+    train = docs.filter(~training.is_test(F.col("doc_id"))).withColumn(VARIANT, F.explode(variants))
+    test = docs.filter(training.is_test(F.col("doc_id"))).withColumn(VARIANT, F.explode(F.array(F.lit(0), F.lit(1))))
+    model = NaiveBayesModel(class_term_counts(train, variant_col=VARIANT), 1.0)
+    keys = DOC_KEY + ["label"]
+    n_train = model.class_table().groupBy(VARIANT).agg(F.sum("n_docs").alias("n_train"))
+    correct = _accuracy(model.score(doc_term_counts(test, keys, keep_cols=[VARIANT]), keys, variant_col=VARIANT))
+    judged = n_train.join(correct, VARIANT, "left").fillna(0).collect()  # two rows at most
+    if judged:
+        chosen = max(judged, key=lambda r: (r.n_correct, r.variant)).variant
+        in_use = NaiveBayesModel(model.counts.filter(F.col(VARIANT) == chosen).withColumn(VARIANT, F.lit(0)), 1.0,
+                                 materialize=False)
+        model_store.save_model(in_use, FE.vocabulary(train.filter(F.col(VARIANT) == chosen)),
+                               folder or run_dir(spark, "model"))
+    return spark.createDataFrame(
+        [(names[r.variant], r.n_train, r.n_test, r.n_correct, r.n_correct / r.n_test if r.n_test else None,
+          r.variant == chosen) for r in judged],
+        "model string, n_train long, n_test long, n_correct long, accuracy double, in_use boolean")
+
+
 # -- held-out experiments -------------------------------------------------------------------
 
 def _accuracy(pred: DataFrame) -> DataFrame:
@@ -166,6 +196,39 @@ def fold_accuracy(spark: SparkSession, base_dir: str, n_folds: int = 5) -> DataF
                                            F.col("n_correct") / F.col("n_test"))))
 
 
+LEARNING_GROUPS, LEARNING_STEPS = 16, [1, 2, 4, 8, 16]
+
+
+def learning_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out accuracy of models trained on 1 to 16 sixteenths of the training reviews.
+
+    Shows whether more reviews would still help.  The reviews are counted once per sixteenth, and
+    each step's model is the sum of its sixteenths.
+    """
+    docs = training._docs(spark, base_dir)
+    group = F.pmod(F.floor(F.col("doc_id") / 5), F.lit(LEARNING_GROUPS)).cast("int")
+    train = docs.filter(~training.is_test(F.col("doc_id"))).withColumn("group", group)
+    steps = F.array(*map(F.lit, LEARNING_STEPS))
+    counts = (class_term_counts(train, variant_col="group")
+              .select(F.explode(F.filter(steps, lambda s: s > F.col(VARIANT))).alias("_step"), "label", "term", "n")
+              .groupBy(F.col("_step").alias(VARIANT), "label", "term").agg(F.sum("n").alias("n")))
+    model = NaiveBayesModel(counts, 1.0)
+    test = docs.filter(training.is_test(F.col("doc_id"))).withColumn("step", F.explode(steps))
+    keys = DOC_KEY + ["label"]
+    scored = model.score(doc_term_counts(test, keys, keep_cols=["step"]), keys, variant_col="step")
+    right, clear = F.col("prediction") == F.col("label"), F.col("label").isin(1.0, 3.0)
+    tested = scored.groupBy(VARIANT).agg(
+        F.count_if(right).alias("n_correct"), F.count(F.lit(1)).alias("n_test"),
+        F.count_if(right & clear).alias("_clear_correct"), F.count_if(clear).alias("_clear"))
+    n_train = model.class_table().groupBy(VARIANT).agg(F.sum("n_docs").alias("n_train"))
+    terms = model.weights.groupBy(VARIANT).agg(F.count(F.lit(1)).alias("vocabulary_size"))
+    grid = spark.createDataFrame([(step,) for step in LEARNING_STEPS], f"{VARIANT} int")
+    share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole))
+    return (grid.join(n_train, VARIANT, "left").join(terms, VARIANT, "left").join(tested, VARIANT, "left").fillna(0)
+            .select(F.col(VARIANT).alias("step"), "n_train", "vocabulary_size", "n_correct",
+                    share("n_correct", "n_test").alias("accuracy"), share("_clear_correct", "_clear").alias("good_bad_accuracy")))
+
+
 def smoothing_search(spark: SparkSession, base_dir: str,
                      grid: list[float] | None = None) -> DataFrame:
     """Held-out accuracy for each smoothing constant; the best is flagged."""

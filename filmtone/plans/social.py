@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from filmtone.functions import text as T
 from filmtone.operators.naive_bayes import doc_term_counts
-from filmtone.operators.ranking import top_k
+from filmtone.operators.ranking import top_k, top_k_per_group
 from filmtone.operators.threads import thread_depths
 from filmtone.plans import training
 from filmtone.session import stored
@@ -111,6 +111,34 @@ def movie_threads(spark: SparkSession, base_dir: str) -> DataFrame:
             .select("post_id", "item_id", "depth", "prediction"))
 
 
+def strongest_terms(matches: DataFrame, counts: DataFrame, k: int = 10) -> DataFrame:
+    """Per movie, the ``k`` terms of its posts that speak most for a good and most for a bad reception.
+
+    ``matches`` has (post_id, item_id, text), ``counts`` the training counts (label, term, n).  A term's
+    ``push`` is its occurrences times the difference of its log likelihoods in good and bad reviews.
+    """
+    terms = doc_term_counts(tables.post_documents(matches), ["post_id", "item_id"]).where("term is not null")
+    used = terms.groupBy("item_id", "term").agg(F.sum("tf").alias("tf"), F.count(F.lit(1)).alias("n_posts"))
+    of_label = lambda label: F.coalesce(F.sum(F.when(F.col("label") == label, F.col("n"))), F.lit(0.0))
+    known = stored(counts.where("term is not null").groupBy("term").agg(
+        of_label(3).alias("good"), of_label(1).alias("bad")), "term_counts")
+    totals = known.agg(F.sum("good").alias("_good"), F.sum("bad").alias("_bad"), F.count(F.lit(1)).alias("_terms"))
+    theta = lambda name: F.ln((F.col(name) + 1) / (F.col(f"_{name}") + F.col("_terms")))
+    pushed = (used.join(known, "term").crossJoin(F.broadcast(totals))  # one row
+              .withColumn("push", F.col("tf") * (theta("good") - theta("bad")))
+              .withColumn("_push", F.round("push", 9))  # equal but for rounding is equal
+              .where("_push != 0").withColumn("direction", F.when(F.col("_push") > 0, "good").otherwise("bad")))
+    order = [F.desc(F.abs("_push")), F.asc("term")]
+    return (top_k_per_group(pushed, ["item_id", "direction"], order, k, salt_cols=["term"])
+            .select("item_id", "direction", "rank", "term", "tf", "n_posts", "push"))
+
+
+def reception_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """The words that explain how posts about each tracked movie were labelled."""
+    model = training.train_model(training._docs(spark, base_dir))
+    return strongest_terms(_matched_posts(spark, base_dir), model.counts, k)
+
+
 def tag_mentions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per tracked tag row: posts and authors mentioning it inside its window."""
     tags = tracked_tags(spark, base_dir)
