@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmtone.llm.extra_columns import keeps_extra_columns
 from filmtone.llm.words import mix, split_words, text_slices
 from filmtone.session import ensure_checkpoint_dir
 from filmtone.sources.tables import read_table
@@ -151,8 +152,9 @@ def _best_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              "n_equal": pa.array(n_equal, pa.int64()), "item_words": batch["item_words"]})
 
 
+@keeps_extra_columns("doc_id", "text", "source", "n_chars")
 def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark."""
+    """The documents that share no passage with the benchmark.  Other columns may have any name."""
     key = F.xxhash64("text")  # not doc_id, which can be null or repeated
     found = find_overlaps(documents.select(key.alias("doc_id"), "text"), benchmark)
     found = found.select(F.col("doc_id").alias("_key")).distinct().checkpoint()

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtone.llm.components import connected_components
+from filmtone.llm.extra_columns import keeps_extra_columns
 from filmtone.llm.rarity import ranked, rarity_table
 from filmtone.llm.words import hash_spans, mix, split_words, text_slices, windows
 from filmtone.session import ensure_checkpoint_dir
@@ -222,10 +223,11 @@ def near_duplicates(documents: DataFrame, shingle: int = 5) -> DataFrame:
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
+@keeps_extra_columns("doc_id", "text", "source", "n_chars")
 def one_of_each_group(documents: DataFrame) -> DataFrame:
     """The documents without near duplicates of five-word shingles; of repeated rows one stays.
 
-    Documents without an id are kept.
+    Documents without an id are kept.  Other columns may have any name.
     """
     verdicts = (near_duplicates(documents).where("doc_id is not null").groupBy("doc_id")
                 .agg(F.max("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")))

@@ -27,6 +27,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmtone.llm.extra_columns import keeps_extra_columns
 from filmtone.session import ensure_checkpoint_dir
 from filmtone.sources.tables import read_table
 
@@ -132,8 +133,12 @@ def _pack_round(items: DataFrame, partitions: int, size: int) -> DataFrame:
     return items.repartition(partitions).mapInPandas(fill, "used long, rows array<long>, offsets array<long>")
 
 
+@keeps_extra_columns("length", adds=("sequence_id", "offset"))
 def pack(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` from 1 to ``size``."""
+    """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` from 1 to ``size``.
+
+    Their other columns may have any name.
+    """
     ensure_checkpoint_dir(pieces.sparkSession)
     pieces = pieces.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
     items = pieces.select(F.col("length").alias("used"), F.array("_row").alias("rows"),

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from filmtone.llm.extra_columns import keeps_extra_columns
 from filmtone.llm.words import hash_spans, split_words, text_slices, windows, within
 from filmtone.session import ensure_checkpoint_dir
 from filmtone.sources.tables import read_table
@@ -147,10 +148,11 @@ def _without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([rewrite(*x) for x in zip(texts, removed)], dtype=object)
 
 
+@keeps_extra_columns("doc_id", "text", "source", "n_chars")
 def clean_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass, as they came but without their lines above the limits.
 
-    ``n_chars`` follows the new text.
+    ``n_chars`` follows the new text.  Other columns may have any name.
     """
     key = F.xxhash64("doc_id", "source", "text")
     verdicts = (judge(documents.withColumn("_key", key), ["_key"])

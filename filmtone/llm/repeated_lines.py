@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filmtone.llm.extra_columns import keeps_extra_columns
 from filmtone.llm.rarity import ranked, rarity_table
 from filmtone.session import stored
 from filmtone.sources.tables import read_table
@@ -101,10 +102,11 @@ def with_repeated_lines(documents: DataFrame) -> DataFrame:
             .select(*documents.columns, "repeated"))
 
 
+@keeps_extra_columns("doc_id", "text", "source", "n_chars")
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents without repeated lines; those of which nothing is left are gone.
 
-    ``n_chars`` follows the new text.
+    ``n_chars`` follows the new text.  Other columns may have any name.
     """
     stay = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("repeated", i))
     text = F.when(F.col("repeated").isNull(), F.col("text")).otherwise(F.array_join(stay, "\n"))
