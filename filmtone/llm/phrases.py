@@ -49,11 +49,11 @@ def _language_key(lang: str) -> int:
 class _Part:
     """The words of some texts: hash and place of each, and whether no phrase reaches it from before.
 
-    ``names`` lists the languages, also those that come later.
+    ``names`` lists the languages, also those that come later.  ``spelled`` is needed for :meth:`text`.
     """
 
-    def __init__(self, names: list[str]):
-        self.names, self.slices, self.n_bytes = names, [], 0
+    def __init__(self, names: list[str], spelled: bool):
+        self.names, self.spelled, self.slices, self.n_bytes = names, spelled, [], 0
 
     def _keys(self, languages: np.ndarray) -> np.ndarray:
         return np.array(list(map(_language_key, self.names)), np.uint64)[languages]
@@ -63,9 +63,9 @@ class _Part:
         rows = words.rows
         runs = np.cumsum(_BREAK[data])[words.starts] + rows
         begins = np.diff(runs, prepend=-1) != 0
-        self.slices.append((mix(self._keys(languages)[rows] + words.hashes), begins,
-                            (words.starts + self.n_bytes).astype(np.int32), (words.ends + self.n_bytes).astype(np.int32),
-                            _LOWER[data], np.diff(words.bounds), languages))
+        spelling = ((words.starts + self.n_bytes).astype(np.int32), (words.ends + self.n_bytes).astype(np.int32), _LOWER[data])
+        self.slices.append((mix(self._keys(languages)[rows] + words.hashes), begins, np.diff(words.bounds), languages,
+                            *(spelling if self.spelled else ())))
         self.n_bytes += len(data)
 
     def phrases(self, wanted) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
@@ -78,7 +78,8 @@ class _Part:
         self.slices = None
         while columns:
             joined.append(np.concatenate(columns.pop(0)))  # one by one, so that memory never holds all of them twice
-        hashes, begins, self.starts, self.ends, self.data, n_words, self.languages = joined
+        hashes, begins, n_words, self.languages, *self.spelling = joined
+        del joined
         self.bounds = np.cumsum(n_words)
         for language in np.unique(self.languages[n_words > 0]):
             texts = (self.languages == language) & (n_words > 0)
@@ -97,20 +98,23 @@ class _Part:
             at, keys = at[kept_words], keys[kept_words]
             after = np.minimum(at[:-1] + length, len(hashes) - 1)
             longer = np.flatnonzero((np.diff(at) == 1) & (at[:-1] + length == after) & ~begins[after])
-            at, keys = at[longer], mix(keys[longer] * np.uint64(3) + hashes[after[longer]])
+            at, keys, after = at[longer], keys[longer], after[longer]
+            keys *= np.uint64(3)
+            keys = mix(keys + hashes[after])
 
     def language(self, first: np.ndarray) -> list[str]:
         return [self.names[i] for i in self.languages[np.searchsorted(self.bounds, first, "right")].tolist()]
 
     def text(self, first: int, length: int) -> str:
-        spans = zip(self.starts[first:first + length].tolist(), self.ends[first:first + length].tolist())
-        return b" ".join(self.data[a:b].tobytes() for a, b in spans).decode()
+        starts, ends, data = self.spelling
+        spans = zip(starts[first:first + length].tolist(), ends[first:first + length].tolist())
+        return b" ".join(data[a:b].tobytes() for a, b in spans).decode()
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
+def _parts(batches: Iterator[pa.RecordBatch], spelled: bool) -> Iterator[_Part]:
     """The texts of a task in parts that are not much larger than PART_BYTES."""
     places, names = {}, []
-    part = _Part(names)
+    part = _Part(names, spelled)
     for batch in batches:
         languages = np.array([places.setdefault(lang, len(places)) for lang in batch["lang"].to_pylist()], np.int32)
         names += list(places)[len(names):]
@@ -118,7 +122,7 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
             part.add(data, offsets, languages[first:first + len(offsets) - 1])
             if part.n_bytes >= 2 * PART_BYTES:
                 yield part
-                part = _Part(names)
+                part = _Part(names, spelled)
     if part.slices:
         yield part
 
@@ -127,7 +131,7 @@ def _candidates(texts: DataFrame, min_count: int, total_bytes: int) -> DataFrame
     """(key, lang, length, phrase) of all phrases that reach their share of ``min_count`` in some part."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
+        for part in _parts(batches, spelled=True):
             enough = -(-min_count * part.n_bytes // total_bytes)
             for length, keys, _, first in part.phrases(lambda _, counts: counts >= enough):
                 yield pa.RecordBatch.from_pydict({
@@ -160,7 +164,7 @@ def _counts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
             place = keys & np.uint64((1 << _TABLE_BITS) - 1)
             return held.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
-        for part in _parts(batches):
+        for part in _parts(batches, spelled=False):
             for _, keys, counts, _ in part.phrases(marked):
                 yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "f": counts})
 
