@@ -34,8 +34,7 @@ def main(argv: list[str]) -> int:
         corpus.corpus_build(spark, base, argv[2])
         return 0
     if command == "predictions":
-        lines = training.prediction_report(spark, base).select("line")
-        lines.write.mode("overwrite").text(argv[2])
+        training.prediction_report(spark, base, argv[2])
         print(argv[2])
         return 0
     print(__doc__)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filmtone.operators.numbering import number_rows
 from filmtone.plans.corpus import write_review_file
-from filmtone.session import run_dir
+from filmtone.session import run_dir, stored
 from filmtone.sources import tables
 from filmtone.sources.review_file import bad_lines, scan_reviews
 
@@ -26,6 +26,17 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
         "review_id", "item_id", "url", "rating", "label", "title", "body", "n_rows")
 
 
+def review_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows whose review (movie, title and body) is also there under a smaller id, ``first_id``."""
+    rows = scan_reviews(tables.review_lines(spark, base_dir)).select(
+        "file_name", "line_no", "review_id", "item_id", F.sha2(F.to_json(F.array(*[
+            F.coalesce(c, F.lit("")) for c in ("item_id", "title", "body")])), 256).alias("same"))
+    first = stored(rows.groupBy("same").agg(F.min("review_id").alias("first_id"), F.max("review_id").alias("_last"))
+                   .where("first_id < _last").drop("_last"), "first_reviews")
+    return (rows.join(first, "same").where("review_id > first_id")
+            .select("file_name", "line_no", "review_id", "item_id", "first_id"))
+
+
 def training_lines(reviews: DataFrame) -> DataFrame:
     """(line_no, line) of the review file; whole labels are written without decimals."""
     quoted = lambda name: F.concat(F.lit('"'), F.coalesce(name, F.lit("")), F.lit('"'))

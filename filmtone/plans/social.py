@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtone.functions import text as T
-from filmtone.operators.naive_bayes import doc_term_counts
+from filmtone.operators.naive_bayes import NaiveBayesModel, doc_term_counts
 from filmtone.operators.ranking import top_k, top_k_per_group
 from filmtone.operators.threads import thread_depths
 from filmtone.plans import training
@@ -83,19 +83,23 @@ def _scored(model, posts: DataFrame) -> DataFrame:
         "post_id", "prediction", "score")
 
 
-def _matched_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+def matched_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """(post_id, item_id, created_at, text) of posts that mention a movie while it is tracked, written once."""
     posts = tables.unique_posts(spark, base_dir, ["post_id", "created_at", "text"])
     matches = tag_matches(posts, tracked_tags(spark, base_dir))
     return stored(matches.select("post_id", "item_id", "created_at", "text").distinct(), "matched_posts")
 
 
+def label_matches(model: NaiveBayesModel, matches: DataFrame) -> DataFrame:
+    """Matched posts with ``prediction`` and ``score``; a post about two movies is scored once."""
+    return matches.join(_scored(model, matches.dropDuplicates(["post_id"])), "post_id")
+
+
 def classify_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Label posts that mention a tracked movie hashtag while it is tracked."""
     model = training.train_model(training._docs(spark, base_dir))
-    matches = _matched_posts(spark, base_dir)
-    return (matches.join(_scored(model, matches.dropDuplicates(["post_id"])), "post_id")
-            .select("post_id", "item_id", "created_at", "prediction", "score"))
+    labelled = label_matches(model, matched_posts(spark, base_dir))
+    return stored(labelled.select("post_id", "item_id", "created_at", "prediction", "score"), "labelled_posts")
 
 
 def movie_threads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +109,7 @@ def movie_threads(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     model = training.train_model(training._docs(spark, base_dir))
     posts = tables.unique_posts(spark, base_dir, ["post_id", "in_reply_to", "text"])
-    threads = thread_depths(_matched_posts(spark, base_dir), posts.select("post_id", "in_reply_to"))
+    threads = thread_depths(matched_posts(spark, base_dir), posts.select("post_id", "in_reply_to"))
     said = posts.join(threads.select("post_id").distinct(), "post_id", "left_semi")
     return (threads.join(_scored(model, said), "post_id")
             .select("post_id", "item_id", "depth", "prediction"))
@@ -136,7 +140,7 @@ def strongest_terms(matches: DataFrame, counts: DataFrame, k: int = 10) -> DataF
 def reception_terms(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The words that explain how posts about each tracked movie were labelled."""
     model = training.train_model(training._docs(spark, base_dir))
-    return strongest_terms(_matched_posts(spark, base_dir), model.counts, k)
+    return strongest_terms(matched_posts(spark, base_dir), model.counts, k)
 
 
 def tag_mentions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,9 +16,10 @@ from filmtone.operators.naive_bayes import (NaiveBayesModel, class_term_counts,
                                             doc_term_counts, posteriors)
 from filmtone.operators.ranking import top_k, top_k_per_group
 from filmtone.operators.tokens import negate, stem_table
-from filmtone.session import stored
+from filmtone.session import run_dir, stored
 from filmtone.sources import tables
 from filmtone.sources.review_file import bad_lines, scan_reviews, scan_reviews_compat
+from filmtone.sources.text_output import write_lines
 
 DOC_KEY = FE.DOC_KEY
 
@@ -308,13 +309,15 @@ def class_posteriors(spark: SparkSession, base_dir: str) -> DataFrame:
     return posteriors(score_posts(model, spark, base_dir), model.labels, ["post_id"])
 
 
-def prediction_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One ``Result for '<text>': <label>`` line per post."""
+def prediction_report(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """One ``Result for '<text>': <label>`` line per post, also written to the text file ``path``."""
     model = train_model(_docs(spark, base_dir))
     posts = tables.unique_posts(spark, base_dir, ["post_id", "text"])
     scored = score_posts(model, spark, base_dir).select("post_id", "prediction")
-    return (scored.join(posts, "post_id")
-            .select("post_id", T.result_line(F.col("text"), F.col("prediction")).alias("line")))
+    lines = stored(scored.join(posts, "post_id").select(
+        "post_id", T.result_line(F.col("text"), F.col("prediction")).alias("line")), "result_lines")
+    write_lines(lines, "post_id", path or f"{run_dir(spark, 'results')}/results.txt")
+    return lines
 
 
 #: The three phrases of the fixed report printed after training.
