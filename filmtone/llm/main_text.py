@@ -18,6 +18,7 @@ from __future__ import annotations
 import html
 import random
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -123,6 +124,7 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, int, str]]]:
 
 def features(nodes: list[Node]) -> list[list[float]]:
     rows, total = [], max(1, nodes[0].text)
+    alike = Counter((node.parent, node.tag) for node in nodes)  # siblings with the same tag
     inside = [(0.0, 0.0)] * len(nodes)  # signs of an article and of anything else in the element and around it
     for i, node in enumerate(nodes):
         words = set(_WORD.findall(" ".join(_NAMES.findall(node.attributes)).lower())) if node.attributes else ()
@@ -131,11 +133,11 @@ def features(nodes: list[Node]) -> list[list[float]]:
         around = inside[max(0, node.parent)]
         inside[i] = (around[0] + good + (node.tag in ("article", "main")),
                      around[1] + bad + (node.tag in ("nav", "header", "footer", "aside", "form")))
-        alike = sum(nodes[i].tag == node.tag for i in up.children[:50])
         rows.append([*(float(node.tag == tag) for tag in TAGS[:13]), float(node.tag[0] == "h" and node.tag[1:].isdigit()),
                      good, bad, *inside[i],
                      node.depth, node.text / node.tags, node.links / max(1, node.text), node.text / total,
-                     np.log1p(node.text), np.log1p(node.own), len(up.children), node.place / max(1, len(up.children)), alike])
+                     np.log1p(node.text), np.log1p(node.own), len(up.children), node.place / max(1, len(up.children)),
+                     alike[node.parent, node.tag]])
     return rows
 
 
