@@ -226,7 +226,8 @@ def predicted_classes(contexts: DataFrame, pairs: np.ndarray) -> tuple[DataFrame
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"word": batch["word"], "count": batch["count"], "class": best_classes(batch, moves)[0].astype(np.int32)})
+            of, _ = best_classes(batch, moves)
+            yield pa.RecordBatch.from_pydict({"word": batch["word"], "count": batch["count"], "class": of.astype(np.int32)})
 
     return contexts.mapInArrow(assign, "word long, count long, class int"), fitted
 
