@@ -10,7 +10,7 @@ from the small count table rather than by copying the corpus.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtone.functions import text as T
@@ -169,17 +169,26 @@ def _holdout(docs: DataFrame, variant_col: str, smoothing: float | dict = 1.0
     return model, model.score(terms, keys, variant_col=variant_col)
 
 
-def fold_accuracy(spark: SparkSession, base_dir: str, n_folds: int = 5) -> DataFrame:
-    """k-fold cross-validated accuracy; fold f tests doc_id mod k = f."""
-    docs = training._docs(spark, base_dir).withColumn(
-        "fold", F.pmod(F.col("doc_id"), F.lit(n_folds)).cast("int"))
+def fold_of(doc_id: Column, n_folds: int = 5) -> Column:
+    """The fold that tests a document."""
+    return F.pmod(doc_id, F.lit(n_folds)).cast("int")
+
+
+def cross_fitted_model(docs: DataFrame, n_folds: int = 5) -> NaiveBayesModel:
+    """A model per ``fold`` of the documents, trained on all other folds."""
     per_fold = class_term_counts(docs, variant_col="fold")
     folds = F.array(*[F.lit(f) for f in range(n_folds)])
     complement = (per_fold.select(F.explode(F.filter(folds, lambda f: f != F.col(VARIANT)))
                                   .alias("_f"), "label", "term", "n")
                   .groupBy(F.col("_f").alias(VARIANT), "label", "term")
                   .agg(F.sum("n").alias("n")))
-    model = NaiveBayesModel(complement, 1.0)
+    return NaiveBayesModel(complement, 1.0)
+
+
+def fold_accuracy(spark: SparkSession, base_dir: str, n_folds: int = 5) -> DataFrame:
+    """k-fold cross-validated accuracy; fold f tests doc_id mod k = f."""
+    docs = training._docs(spark, base_dir).withColumn("fold", fold_of(F.col("doc_id"), n_folds))
+    model = cross_fitted_model(docs, n_folds)
     keys = DOC_KEY + ["label"]
     scored = model.score(doc_term_counts(docs, keys, keep_cols=["fold"]), keys,
                          variant_col="fold")

@@ -83,11 +83,11 @@ def _scored(model, posts: DataFrame) -> DataFrame:
         "post_id", "prediction", "score")
 
 
-def matched_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """(post_id, item_id, created_at, text) of posts that mention a movie while it is tracked, written once."""
-    posts = tables.unique_posts(spark, base_dir, ["post_id", "created_at", "text"])
+def matched_posts(spark: SparkSession, base_dir: str, *more: str) -> DataFrame:
+    """(post_id, item_id, created_at, text, *more) of posts that mention a movie while it is tracked, written once."""
+    posts = tables.unique_posts(spark, base_dir, ["post_id", "created_at", "text", *more])
     matches = tag_matches(posts, tracked_tags(spark, base_dir))
-    return stored(matches.select("post_id", "item_id", "created_at", "text").distinct(), "matched_posts")
+    return stored(matches.select("post_id", "item_id", "created_at", "text", *more).distinct(), "matched_posts")
 
 
 def label_matches(model: NaiveBayesModel, matches: DataFrame) -> DataFrame:
@@ -102,6 +102,30 @@ def classify_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(labelled.select("post_id", "item_id", "created_at", "prediction", "score"), "labelled_posts")
 
 
+def copied_text(text: Column) -> Column:
+    """What copies of a post have in common: no case, repost marks, links or extra spaces."""
+    spaced = F.trim(F.regexp_replace(F.lower(text), "[ \\t\\n\\x0B\\f\\r]+", " "))
+    said = F.regexp_replace(F.regexp_replace(spaced, "\\A(?:rt @[^ :]+: ?)+", ""), "https?://[^ ]*", "")
+    return F.trim(F.regexp_replace(said, " +", " "))
+
+
+def repeated_posts(matches: DataFrame) -> DataFrame:
+    """Texts that several posts about a movie share: their first post, time span, posts and authors."""
+    return (matches.groupBy("item_id", copied_text(F.col("text")).alias("same")).agg(
+        F.min(F.struct("created_at", "post_id", "text")).alias("first"), F.max("created_at").alias("last_at"),
+        F.count(F.lit(1)).alias("n_posts"), F.count_distinct("user_id").alias("n_users")).where("n_posts > 1")
+        .select("item_id", F.col("first.post_id").alias("post_id"), F.col("first.created_at").alias("first_at"), "last_at",
+                "n_posts", "n_users", F.col("first.text").alias("text")))
+
+
+def copied_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Texts posted again and again about a tracked movie, to tell reposts and campaigns from opinions."""
+    model = training.train_model(training._docs(spark, base_dir))
+    copied = stored(repeated_posts(matched_posts(spark, base_dir, "user_id")), "copied_posts")
+    return label_matches(model, copied).select("item_id", F.col("post_id").alias("first_post_id"), "first_at", "last_at",
+                                               "n_posts", "n_users", "prediction")
+
+
 def movie_threads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts about a tracked movie and all replies to them, however distant, each with its own label.
 

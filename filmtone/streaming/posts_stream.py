@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as Ty
 
@@ -211,6 +211,32 @@ def stream_reception(spark: SparkSession, base_dir: str, folder: str | None = No
     return closed.unionByName(_daily_counts(still_open))
 
 
+def daily_shifts(counts: DataFrame, threshold: float = 3.0) -> DataFrame:
+    """Each movie's days from the second on, compared with all its earlier days together.
+
+    ``counts`` has (window_start, item_id, prediction, n).  ``z`` is the difference of the shares of good
+    posts in standard errors.  A day depends on earlier ones only, so its row is final once the day is.
+    """
+    days = counts.groupBy("item_id", "window_start").agg(
+        F.sum("n").alias("n_posts"), F.sum(F.when(F.col("prediction") == 3, F.col("n")).otherwise(0)).alias("good"))
+    earlier = Window.partitionBy("item_id").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    seen = (days.withColumns({"earlier_posts": F.sum("n_posts").over(earlier), "earlier_good": F.sum("good").over(earlier)})
+            .where("earlier_posts is not null"))
+    posts, good = F.col("n_posts") + F.col("earlier_posts"), F.col("good") + F.col("earlier_good")
+    error = F.sqrt(good / posts * ((posts - good) / posts) * (1 / F.col("n_posts") + 1 / F.col("earlier_posts")))
+    return (seen.withColumns({"good_share": F.col("good") / F.col("n_posts"),
+                              "earlier_share": F.col("earlier_good") / F.col("earlier_posts")})
+            .withColumn("z", F.when((good > 0) & (good < posts), (F.col("good_share") - F.col("earlier_share")) / error)
+                        .otherwise(0.0))
+            .select("item_id", "window_start", "n_posts", "good_share", "earlier_posts", "earlier_share", "z",
+                    (F.abs("z") >= threshold).alias("turned")))
+
+
+def reception_shifts(spark: SparkSession, base_dir: str, folder: str | None = None, threshold: float = 3.0) -> DataFrame:
+    """Days on which a tracked movie's reception turned for the better or the worse, from the stream's daily counts."""
+    return daily_shifts(stream_reception(spark, base_dir, folder), threshold)
+
+
 def stream_reception_running(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
     """Running totals of labelled posts per tracked movie and class."""
     folder = folder or run_dir(spark, "running_stream")
