@@ -208,6 +208,12 @@ def with_prediction(scored: DataFrame, labels: list[float]) -> DataFrame:
     return scored.withColumn("score", best).withColumn("prediction", pick)
 
 
+def probabilities(scores: Column) -> Column:
+    """Scores as probabilities that sum to 1; 0 for classes without a score."""
+    chances = F.transform(scores, lambda s: F.coalesce(F.exp(s - F.array_max(scores)), F.lit(0.0)))
+    return F.transform(chances, lambda p: p / F.aggregate(chances, F.lit(0.0), lambda total, x: total + x))
+
+
 def posteriors(scored: DataFrame, labels: list[float], key_cols: list[str]) -> DataFrame:
     """Normalized class probabilities from score arrays, one row per key and class."""
     best = F.col("score")

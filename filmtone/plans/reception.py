@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from filmtone.functions import text as T
 from filmtone.operators import features as FE
 from filmtone.operators import model_store
+from filmtone.operators.naive_bayes import doc_term_counts, probabilities
 from filmtone.plans import corpus, social, training
 from filmtone.session import run_dir, stored
 from filmtone.sources import tables
 from filmtone.sources.text_output import write_lines
 
+ROUNDS_PER_JOB = 5
 CLASSES = {0.0: "n_unrated", 1.0: "n_bad", 2.0: "n_moderate", 3.0: "n_good"}
 
 
@@ -45,6 +47,47 @@ def crawl_to_reception(spark: SparkSession, base_dir: str, folder: str | None =
     return movie_reception(labelled, tables.read_table(spark, base_dir, "tracked_tags"))
 
 
+def corrected_shares(posts: DataFrame, shares: DataFrame, n_classes: int, rounds: int) -> DataFrame:
+    """(item_id, s): each movie's class shares, fitted to its posts' probabilities by expectation maximization.
+
+    ``posts`` has (item_id, p), the probabilities ``p`` being those of a model that took classes to be as
+    frequent as ``shares`` (item_id, prior, s) says in ``prior``; ``s`` is where the shares start.  A round is a
+    join and an aggregate.  A few rounds at a time make one job, whose small result is written.
+    """
+    weights = F.zip_with("p", F.zip_with("s", "prior", lambda s, prior: s / prior), lambda p, ratio: p * ratio)
+    total = F.aggregate("w", F.lit(0.0), lambda acc, w: acc + w)
+    for done in range(1, rounds + 1):
+        weighted = posts.join(shares, "item_id").select("item_id", "prior", weights.alias("w")).withColumn("_total", total)
+        shares = weighted.groupBy("item_id", "prior").agg(
+            F.array(*[F.avg(F.get("w", F.lit(i)) / F.col("_total")) for i in range(n_classes)]).alias("s"))
+        if done % ROUNDS_PER_JOB == 0 or done == rounds:
+            shares = stored(shares, "class_shares")
+    return shares.select("item_id", "s")
+
+
+def corrected_reception(spark: SparkSession, base_dir: str, rounds: int = 100) -> DataFrame:
+    """How each tracked movie's posts really divide into classes.
+
+    The model expects the class mix of the reviews that it learned from, which pulls its predictions
+    towards that mix.  Here every movie gets the mix that explains its own posts best.
+    """
+    model = training.train_model(training._docs(spark, base_dir))
+    matches = social.matched_posts(spark, base_dir)
+    scored = model.score(doc_term_counts(tables.post_documents(matches.dropDuplicates(["post_id"])), ["post_id"]), ["post_id"])
+    posts = stored(matches.select("post_id", "item_id").join(scored, "post_id").select(
+        "item_id", "prediction", probabilities(F.col("scores")).alias("p")), "post_probabilities")
+    labels = model.labels
+    priors = model.constants.select(F.array(*[F.exp(f"prior_{i}") for i in range(len(labels))]).cast("array<double>").alias("prior"))
+    start = posts.select("item_id").distinct().crossJoin(F.broadcast(priors)).withColumn("s", F.col("prior"))  # one row
+    fitted = corrected_shares(posts.select("item_id", "p"), stored(start, "class_shares"), len(labels), rounds)
+    predicted = posts.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_posts"), F.array(*[
+        F.avg((F.col("prediction") == label).cast("double")) for label in labels]).cast("array<double>").alias("predicted"))
+    classes = F.arrays_zip(F.array(*map(F.lit, labels)).cast("array<double>").alias("label"), "predicted", "s")
+    return (predicted.join(fitted, "item_id").select("item_id", "n_posts", F.inline(classes).alias("label", "predicted_share", "share"))
+            .select("item_id", "label", "n_posts", "predicted_share",
+                    F.when(F.col("share") >= 1e-9, F.col("share")).otherwise(0.0).alias("share")))
+
+
 def _labelled_with(spark: SparkSession, base_dir: str, column: str) -> DataFrame:
     """Labelled posts about tracked movies with one more column of the post."""
     posts = tables.unique_posts(spark, base_dir, ["post_id", column])

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtone.operators.features import DOC_KEY
-from filmtone.operators.naive_bayes import doc_term_counts
+from filmtone.operators.naive_bayes import doc_term_counts, probabilities
 from filmtone.plans import experiments, training
 from filmtone.session import stored
 
@@ -19,12 +19,6 @@ ROUNDING = 1e-9
 _EVERYWHERE = " "
 
 
-def _probabilities(scores: Column) -> Column:
-    """Scores as probabilities that sum to 1; 0 for classes without a score."""
-    chances = F.transform(scores, lambda s: F.coalesce(F.exp(s - F.array_max(scores)), F.lit(0.0)))
-    return F.transform(chances, lambda p: p / F.aggregate(chances, F.lit(0.0), lambda total, x: total + x))
-
-
 def contradicted_labels(docs: DataFrame) -> DataFrame:
     """Documents whose label a model that hasn't seen them contradicts, with the label it suggests.
 
@@ -35,7 +29,7 @@ def contradicted_labels(docs: DataFrame) -> DataFrame:
     model = experiments.cross_fitted_model(docs)
     keys = [*DOC_KEY, "doc_id", "label"]
     scored = model.score(doc_term_counts(docs, keys, keep_cols=["fold"]), keys, variant_col="fold")
-    judged = stored(scored.select(*keys, _probabilities(F.col("scores")).alias("p")), "judged_labels")
+    judged = stored(scored.select(*keys, probabilities(F.col("scores")).alias("p")), "judged_labels")
     if not model.labels:
         return judged.select(*keys, *[F.lit(0.0).alias(c) for c in ("suggested", "p_label", "p_suggested")])
     p = {label: F.coalesce(F.get("p", F.lit(i)), F.lit(0.0)) for i, label in enumerate(model.labels)}

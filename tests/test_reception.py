@@ -57,3 +57,18 @@ def test_review_duplicates(spark, base):
     expected = sorted((r.file_name, r.line_no, r.review_id, r.item_id, first[r.item_id, r.title, r.body]) for r in reviews
                       if r.review_id > first[r.item_id, r.title, r.body])
     assert sorted(map(tuple, review_files.review_duplicates(spark, base).collect())) == expected and expected
+
+
+def test_corrected_shares_follow_each_movies_posts(spark):
+    prior = [0.2, 0.3, 0.5]
+    chances = {"m": [[0.7, 0.2, 0.1], [0.1, 0.1, 0.8], [0.6, 0.3, 0.1], [0.7, 0.2, 0.1]], "n": [[0.2, 0.3, 0.5]]}
+    expected = {}
+    for movie, posts in chances.items():
+        shares = prior
+        for _ in range(7):
+            weights = [[p * s / q for p, s, q in zip(post, shares, prior)] for post in posts]
+            shares = [sum(w[c] / sum(w) for w in weights) / len(weights) for c in range(3)]
+        expected[movie] = pytest.approx(shares)
+    posts = spark.createDataFrame([(m, p) for m in chances for p in chances[m]], "item_id string, p array<double>")
+    start = spark.createDataFrame([(m, prior, prior) for m in chances], "item_id string, prior array<double>, s array<double>")
+    assert {r.item_id: r.s for r in reception.corrected_shares(posts, start, 3, 7).collect()} == expected
