@@ -49,16 +49,19 @@ LABELLED_SCHEMA = Ty.StructType([
 ])
 
 ALLOWED_DELAY = dt.timedelta(hours=24)
+#: Posts of a micro-batch, in bytes of their files, so that the number of batches follows the data, not how many files hold it.
+BATCH_BYTES = 256 << 20
 
 
 def read_post_stream(spark: SparkSession, folder: str, file_glob: str = "posts*.parquet",
-                     files_per_batch: int = 1) -> DataFrame:
+                     bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
     """Post files under ``folder`` as a stream, oldest files first.
 
-    What ``file_glob`` matches can be a file or a folder of part files.
+    What ``file_glob`` matches can be a file or a folder of part files.  A
+    micro-batch takes about ``bytes_per_batch``, but one file at least.
     """
     return (spark.readStream.schema(POST_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
+            .option("maxBytesPerTrigger", bytes_per_batch)
             .parquet(f"{folder}/{file_glob}"))
 
 
@@ -101,7 +104,9 @@ def land_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     """Write the posts of a micro-batch that are new, by their earliest copy, in folders by day.
 
     Copies of a post share ``created_at`` and hence the day, so only the ids
-    of the days in this batch are read to tell which posts are new.
+    of the days in this batch are read to tell which posts are new.  Sorting
+    by day before writing keeps each day in few files, while a long day is
+    still shared out among tasks.
     """
     spark = batch.sparkSession
     others = [c for c in POST_SCHEMA.fieldNames() if c not in ("post_id", "received_at")]
@@ -114,7 +119,7 @@ def land_batch(batch: DataFrame, batch_id: int, table: str) -> None:
     seen = (_read_batches(spark, table, LANDED_SCHEMA)
             .filter(F.col("day").isin(days) & (F.col("batch") < batch_id)).select("post_id"))
     (first.join(seen, "post_id", "left_anti").select(*LANDED_SCHEMA.fieldNames())
-     .write.mode("overwrite").partitionBy("day").parquet(_batch_folder(table, batch_id)))
+     .repartitionByRange("day", "post_id").write.mode("overwrite").partitionBy("day").parquet(_batch_folder(table, batch_id)))
     first.unpersist()
 
 
