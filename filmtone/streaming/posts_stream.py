@@ -145,17 +145,16 @@ def classify_batch(batch: DataFrame, batch_id: int, folder: str, model: NaiveBay
     spark = batch.sparkSession
     land_batch(batch, batch_id, f"{folder}/posts")
     landed = _on_time(spark.read.schema(LANDED_SCHEMA).parquet(_batch_folder(f"{folder}/posts", batch_id)))
-    pairs = (social.tag_matches(landed.select("post_id", "created_at", "text"), tags)
-             .select("post_id", "item_id", "created_at").distinct())
-    mentioned = landed.join(pairs.select("post_id").distinct(), "post_id", "left_semi")
-    docs = mentioned.select("post_id", "text").withColumn("tokens", T.post_tokens(F.col("text")))
+    matches = (social.tag_matches(landed.select("post_id", "created_at", "text"), tags)
+               .select("post_id", "item_id", "created_at", "text").distinct().persist())
+    docs = matches.select("post_id", "text").distinct().withColumn("tokens", T.post_tokens(F.col("text")))
     scored = model.score(doc_term_counts(docs, ["post_id"]), ["post_id"])
     labelled = _batch_folder(f"{folder}/labelled", batch_id)
-    (pairs.join(scored.select("post_id", "prediction"), "post_id")
-     .join(mentioned.select("post_id", "text"), "post_id")
+    (matches.join(scored.select("post_id", "prediction"), "post_id")
      .select("post_id", "item_id", "created_at", "prediction",
              T.result_line(F.col("text"), F.col("prediction")).alias("line"))
      .write.mode("overwrite").parquet(labelled))
+    matches.unpersist()
     (spark.read.schema(LABELLED_SCHEMA).parquet(labelled).select("line")
      .write.mode("overwrite").text(_batch_folder(f"{folder}/lines", batch_id)))
 
