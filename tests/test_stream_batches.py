@@ -35,6 +35,7 @@ def many_files(spark, tmp_path):
     ("stream_classify", 12),
     ("stream_reception", 4),
     ("stream_reception_running", 1),
+    ("reception_shifts", 3),
 ])
 def test_batches_follow_the_data_not_the_files(spark, many_files, tmp_path, job, rows):
     folder = str(tmp_path / "job")
