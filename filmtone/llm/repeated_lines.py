@@ -4,8 +4,9 @@ A line is the set of its words.  Two sets that share 80 % of their union also
 share a word among the rarest fifth of each, so lines meet only on those words.
 Rarity comes from corpus counts of hash buckets of words, a table of fixed
 size; any order gives exact results, and this one keeps the groups small.
-Lengths, the places of the shared word and a 128-bit sketch of each set rule
-out most pairs.  What is left is compared word by word.  Both joins only ask
+Lengths, the places of the shared word and a 64-bit sketch of each set rule
+out most pairs, and a 256-bit sketch most of the rest.  What is left is
+compared word by word, so few lines are shuffled whole.  The joins only ask
 whether an earlier similar line exists, so no pairs are built, however often a
 line is repeated.
 
@@ -55,9 +56,9 @@ def _line_sets(documents: DataFrame, rarity: Column) -> DataFrame:
             .withColumn("same", F.xxhash64("words")))
 
 
-def _sketch() -> Column:
+def _sketch(words: str = "words") -> Column:
     """Parities of 64 classes of words: sets that differ in d words differ in at most d bits."""
-    return F.expr("aggregate(words, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
+    return F.expr(f"aggregate({words}, 0L, (bits, w) -> bits ^ shiftleft(1L, w & 63))")
 
 
 def _likely(sets: DataFrame) -> DataFrame:
@@ -65,15 +66,29 @@ def _likely(sets: DataFrame) -> DataFrame:
 
     Two sets that share the word before as well are left to that word.
     """
-    rare = (sets.select("same", "words", F.size("words").alias("n"), _sketch().alias("sketch"),
+    # Two numbers to a column, as there are many rows: the word before and the word, size and place.
+    rare = (sets.select("same", "words", _sketch().alias("sketch"),
                         F.posexplode(F.expr("slice(words, 1, size(words) div 5 + 1)")).alias("at", "word"))
-            .select("same", "n", "sketch", "at", "word",
-                    F.coalesce(F.get("words", F.col("at") - 1), F.lit(-1)).alias("before")))
+            .select("same", "sketch", F.expr("shiftleft(ifnull(get(words, at - 1), -1L), 32) | word").alias("pair"),
+                    F.expr("shiftleft(cast(size(words) as bigint), 32) | at").alias("n_at")))
+    n, at = "shiftright({0}.n_at, 32)", "({0}.n_at & 4294967295)"
+    both = f"({n.format('a')} + {n.format('b')})"
+    rest_a, rest_b = (f"{n} - {at}".format(side) for side in "ab")
     # shared / union >= 0.8 means 9 * shared >= 4 * (a.n + b.n), so the sets differ in a ninth of that sum at most
-    possible = """a.word = b.word and a.same <> b.same and (a.at = 0 or a.before <> b.before)
-        and 9 * least(a.n - a.at, b.n - b.at) >= 4 * (a.n + b.n)
-        and 9 * bit_count(a.sketch ^ b.sketch) <= a.n + b.n"""
-    return rare.alias("a").join(rare.alias("b"), F.expr(possible), "left_semi").select("same", "word")
+    possible = f"""(a.pair & 2147483647) = (b.pair & 2147483647) and a.same <> b.same
+        and ({at.format("a")} = 0 or shiftright(a.pair, 32) <> shiftright(b.pair, 32))
+        and 9 * least({rest_a}, {rest_b}) >= 4 * {both} and 9 * bit_count(a.sketch ^ b.sketch) <= {both}"""
+    return (rare.alias("a").join(rare.alias("b"), F.expr(possible), "left_semi")
+            .select("same", F.expr("cast(pair & 2147483647 as int)").alias("word")))
+
+
+def _close(likely: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those rows of ``likely`` whose set is also close to another one with the same word by a sketch of 256 bits."""
+    parts = [_sketch(f"filter(words, w -> (shiftright(w, 6) & 3) = {i})").alias(f"s{i}") for i in range(4)]
+    wide = likely.join(sets, "same").select("same", "word", F.size("words").alias("n"), *parts)
+    differ = " + ".join(f"bit_count(a.s{i} ^ b.s{i})" for i in range(4))
+    close = f"a.word = b.word and a.same <> b.same and 9 * ({differ}) <= a.n + b.n"
+    return wide.alias("a").join(wide.alias("b"), F.expr(close), "left_semi").select("same", "word")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -84,8 +99,9 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     # One aggregate holds all that is needed of a set, so that Spark computes and shuffles the sets once.
     sets = (lines.groupBy("same").agg(F.min(F.struct("doc_id", "line_no", "doc", "words")).alias("first"))
             .select("same", F.struct("first.doc_id", "first.line_no", "first.doc").alias("first"), "first.words"))
-    compared = _likely(sets).join(sets, "same")
-    similar = """a.word = b.word and b.first < a.first
+    compared = _close(_likely(sets), sets).join(sets, "same")
+    # that the sets differ follows from the rest, but lets Spark shuffle both sides as one
+    similar = """a.word = b.word and a.same <> b.same and b.first < a.first
         and 9 * size(array_intersect(a.words, b.words)) >= 4 * (size(a.words) + size(b.words))"""
     later = compared.alias("a").join(compared.alias("b"), F.expr(similar), "left_semi").select("same").distinct()
     verdicts = stored(sets.select("same", "first").join(later.withColumn("later", F.lit(True)), "same", "left"), "line_sets")
