@@ -181,11 +181,21 @@ def stream_classify(spark: SparkSession, base_dir: str, folder: str | None = Non
 # -- counts kept up to date -------------------------------------------------------------------
 
 def _write_counts(counts: DataFrame, mode: str, table: str, checkpoint: str) -> DataFrame:
-    """Run a stream of counts and return all that it has ever written, with the ``batch`` number."""
+    """Run a stream of counts and return all that it has ever written, with the ``batch`` number.
+
+    Every micro-batch writes files of state for each shuffle partition, even an empty one, so a new
+    stream gets one partition per core.  A stream that goes on keeps the number that it has.
+    """
+    spark = counts.sparkSession
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     writer = counts.writeStream.outputMode(mode).foreachBatch(
         lambda df, batch_id: df.write.mode("overwrite").parquet(_batch_folder(table, batch_id)))
-    _run(writer, checkpoint)
-    return _read_batches(counts.sparkSession, table, counts.schema)
+    spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    try:
+        _run(writer, checkpoint)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    return _read_batches(spark, table, counts.schema)
 
 
 def _daily_counts(labelled: DataFrame) -> DataFrame:

@@ -41,3 +41,12 @@ def test_batches_follow_the_data_not_the_files(spark, many_files, tmp_path, job,
     folder = str(tmp_path / "job")
     assert getattr(posts_stream, job)(spark, many_files, folder).count() == rows
     assert len([name for name in subfolders(spark, f"{folder}/posts") if name.startswith("batch=")]) == 1
+
+
+def test_state_is_kept_in_as_many_partitions_as_there_are_cores(spark, many_files, tmp_path):
+    folder, cores = str(tmp_path / "job"), spark.sparkContext.defaultParallelism
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(partitions) != cores
+    posts_stream.stream_tag_trends(spark, many_files, folder)
+    state = [name for name in subfolders(spark, f"{folder}/_checkpoint_trends/state/0") if name.isdigit()]
+    assert len(state) == cores and spark.conf.get("spark.sql.shuffle.partitions") == partitions
