@@ -164,3 +164,9 @@ def test_exact_tag_stripper():
     assert strip_tags_exact("a<!-- <p> -->b") == "ab"
     assert strip_tags_exact("a < b") == "a < b"
     assert strip_tags_exact("keep<unclosed rest") == "keep"
+
+
+def test_tokens_hold_ascii_letters_and_digits_of_any_text(spark):
+    text = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    row = spark.createDataFrame([(text,)], "text string").select("text", F.lower("text").alias("lower"), T.normalize(F.col("text")).alias("n")).head()
+    assert row.n == "".join(c for c in row.lower if c in "abcdefghijklmnopqrstuvwxyz0123456789 ")
