@@ -7,7 +7,7 @@ import math
 import pytest
 
 from filmtone.operators import features
-from filmtone.plans import training
+from filmtone.plans import experiments, training
 
 DOC_SCHEMA = "file_name string, line_no long, doc_id long, tokens array<string>, label double"
 
@@ -78,3 +78,8 @@ def test_equal_documents_are_counted_once(spark, tmp_path):
 def test_each_review_line_is_parsed_once(spark, sf001):
     plan = training.review_file_scan(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("regexp_extract_all") == 1
+
+
+def test_titles_are_read_without_cleaning_bodies(spark, sf001):
+    plan = training.training_projection(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "[5]" in plan and "[6]" not in plan and "lambda" not in plan
