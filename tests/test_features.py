@@ -83,3 +83,10 @@ def test_each_review_line_is_parsed_once(spark, sf001):
 def test_titles_are_read_without_cleaning_bodies(spark, sf001):
     plan = training.training_projection(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "[5]" in plan and "[6]" not in plan and "lambda" not in plan
+
+
+def test_stored_vocabulary_comes_from_the_counts(spark, sf001, tmp_path, monkeypatch):
+    expected = training.vocabulary(spark, sf001).collect()
+    monkeypatch.setattr(features, "vocabulary", None)  # it would read all reviews again
+    version, _ = experiments.train_and_store(spark, sf001, str(tmp_path))
+    assert sorted(spark.read.parquet(f"{version}/vocabulary").collect()) == sorted(expected)
