@@ -81,27 +81,42 @@ def page_offsets(review_pages: DataFrame) -> DataFrame:
             .distinct())
 
 
+#: Links that a walk follows before it writes down what it has reached.
+STEPS_PER_ROUND = 8
+
+
+def _follow_links(pages: DataFrame, links: DataFrame, step: int) -> DataFrame:
+    """``pages`` (item_id, page_offset, step) and what those of ``step`` link to, each with its lowest step."""
+    found = F.transform("links", lambda offset: F.struct(offset.alias("page_offset"), F.lit(step + 1).alias("step")))
+    here = F.array(F.struct("page_offset", "step"))
+    return (pages.join(links, ["item_id", "page_offset"], "left")
+            .select("item_id", F.explode(F.when((F.col("step") == step) & F.col("links").isNotNull(), F.concat(here, found))
+                                         .otherwise(here)).alias("_p"))
+            .groupBy("item_id", F.col("_p.page_offset").alias("page_offset")).agg(F.min("_p.step").alias("step")))
+
+
 def reachable_offsets(movies: DataFrame, edges: DataFrame) -> DataFrame:
     """Breadth-first closure from offset 0 per movie: (item_id, page_offset, depth).
 
-    Each round joins the frontier with the edges and drops offsets already
-    reached (anti join); rounds stop when the frontier is empty.  Only what a round
-    adds is checkpointed, which keeps plans short and makes a lost executor
-    recompute one round, not the whole walk.
+    Each round follows several links from the frontier and drops offsets
+    already reached (anti join); rounds stop when no page is as far away as a
+    round goes.  Only what a round adds is checkpointed, which keeps plans short
+    and makes a lost executor recompute one round, not the whole walk.
     """
-    spark = movies.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.select("item_id", "page_offset", "next_offset").checkpoint(eager=True)
-    frontier = movies.select("item_id").distinct().select("item_id", F.lit(0).alias("page_offset"),
-                                                          F.lit(0).alias("depth")).checkpoint(eager=True)
-    reached = frontier
+    ensure_checkpoint_dir(movies.sparkSession)
+    key = ["item_id", "page_offset"]
+    links = edges.groupBy(*key).agg(F.collect_set("next_offset").alias("links")).checkpoint(eager=True)
+    reached = movies.select("item_id").distinct().select("item_id", F.lit(0).alias("page_offset"),
+                                                         F.lit(0).alias("depth")).checkpoint(eager=True)
+    frontier, depth = reached, 0
     while not frontier.isEmpty():
-        frontier = (frontier.join(edges, ["item_id", "page_offset"])
-                    .select("item_id", F.col("next_offset").alias("page_offset"), (F.col("depth") + 1).alias("depth"))
-                    .distinct()
-                    .join(reached.select("item_id", "page_offset"), ["item_id", "page_offset"], "left_anti")
-                    ).checkpoint(eager=True)
-        reached = reached.unionByName(frontier)
+        pages = frontier.select(*key, F.lit(0).alias("step"))
+        for step in range(STEPS_PER_ROUND):
+            pages = _follow_links(pages, links, step)
+        added = (pages.join(reached.select(*key), key, "left_anti")
+                 .select(*key, (F.col("step") + depth).alias("depth")).checkpoint(eager=True))
+        depth += STEPS_PER_ROUND
+        reached, frontier = reached.unionByName(added), added.where(F.col("depth") == depth)
     return reached
 
 

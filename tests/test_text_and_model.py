@@ -166,6 +166,18 @@ def test_exact_tag_stripper():
     assert strip_tags_exact("keep<unclosed rest") == "keep"
 
 
+def test_long_walks_over_review_pages_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    checkpoint = type(spark.range(1)).checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, *a, **k: rounds.append(1) or checkpoint(df, *a, **k))
+    chain = [("a", i, j) for i in range(20) for j in (i + 1, i - 1, 0) if j >= 0]
+    edges = spark.createDataFrame([*chain, ("b", 0, 8), ("b", 8, 9), ("b", 7, 6), ("c", 0, 1)],
+                                  "item_id string, page_offset int, next_offset int")
+    got = X.reachable_offsets(spark.createDataFrame([("a",), ("b",), ("d",)], "item_id string"), edges)
+    assert sorted(map(tuple, got.collect())) == [*[("a", i, i) for i in range(21)], ("b", 0, 0), ("b", 8, 1), ("b", 9, 2), ("d", 0, 0)]
+    assert len(rounds) <= 5
+
+
 def test_tokens_hold_ascii_letters_and_digits_of_any_text(spark):
     text = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
     row = spark.createDataFrame([(text,)], "text string").select("text", F.lower("text").alias("lower"), T.normalize(F.col("text")).alias("n")).head()
