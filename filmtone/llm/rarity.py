@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_BUCKETS = 1 << 18
+#: Spark's driver keeps the table once for each place in a plan that uses it, so it has to be small.
+_BUCKETS = 1 << 15
 
 
 def rarity_table(hashes: DataFrame) -> Column:

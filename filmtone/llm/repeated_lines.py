@@ -44,16 +44,22 @@ def _by_rarity(line: Column, rarity: Column) -> Column:
     for blank in "\t\r\x0b\x0c":
         line = F.replace(line, F.lit(blank), F.lit(" "))
 
-    words = F.transform(F.array_remove(F.split(F.lower(line), " "), ""), lambda w: ranked(F.xxhash64(w), rarity))
-    return F.transform(F.sort_array(F.array_distinct(words)), lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+    # Hashed first, as a function of an array's items computes its argument again for each use.
+    hashes = F.transform(F.array_remove(F.split(F.lower(line), " "), ""), lambda w: F.xxhash64(w))
+    words = F.transform(F.array_distinct(hashes), lambda h: ranked(h, rarity))
+    return F.transform(F.sort_array(words), lambda w: w.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+
+
+def _keyed_lines(documents: DataFrame) -> DataFrame:
+    """(doc_id, doc, line_no, same, line): lines that differ only in case have the same ``same``."""
+    return _lines(documents).withColumn("same", F.xxhash64(F.lower("line")))
 
 
 def _line_sets(documents: DataFrame, rarity: Column) -> DataFrame:
-    """(doc_id, doc, line_no, same, words) of every line with a word; equal sets have the same ``same``."""
+    """(doc_id, doc, line_no, same, words) of every line with a word."""
     # An outer generator keeps the optimizer from computing the words again for each use.
     words = F.explode_outer(F.array(_by_rarity(F.col("line"), rarity)))
-    return (_lines(documents).select("doc_id", "doc", "line_no", words.alias("words")).where(F.size("words") > 0)
-            .withColumn("same", F.xxhash64("words")))
+    return _keyed_lines(documents).select("doc_id", "doc", "line_no", "same", words.alias("words")).where(F.size("words") > 0)
 
 
 def _sketch(words: str = "words") -> Column:
@@ -95,9 +101,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, doc, line_no) of every line that is similar to an earlier one."""
     words = documents.select(F.explode_outer(F.split(F.lower("text"), " ")).alias("word"))
     rarity = rarity_table(words.select(F.xxhash64("word")))
-    lines = _line_sets(documents, rarity)
     # One aggregate holds all that is needed of a set, so that Spark computes and shuffles the sets once.
-    sets = (lines.groupBy("same").agg(F.min(F.struct("doc_id", "line_no", "doc", "words")).alias("first"))
+    sets = (_line_sets(documents, rarity).groupBy("same").agg(F.min(F.struct("doc_id", "line_no", "doc", "words")).alias("first"))
             .select("same", F.struct("first.doc_id", "first.line_no", "first.doc").alias("first"), "first.words"))
     compared = _close(_likely(sets), sets).join(sets, "same")
     # that the sets differ follows from the rest, but lets Spark shuffle both sides as one
@@ -105,7 +110,8 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         and 9 * size(array_intersect(a.words, b.words)) >= 4 * (size(a.words) + size(b.words))"""
     later = compared.alias("a").join(compared.alias("b"), F.expr(similar), "left_semi").select("same").distinct()
     verdicts = stored(sets.select("same", "first").join(later.withColumn("later", F.lit(True)), "same", "left"), "line_sets")
-    return (lines.select("doc_id", "doc", "line_no", "same").join(verdicts, "same")
+    # Blank lines have no verdict.
+    return (_keyed_lines(documents).select("doc_id", "doc", "line_no", "same").join(verdicts, "same")
             .where(F.col("later").isNotNull() | (F.struct("doc_id", "line_no", "doc") != F.col("first")))
             .select("doc_id", "doc", "line_no"))
 
