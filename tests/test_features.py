@@ -7,6 +7,7 @@ import math
 import pytest
 
 from filmtone.operators import features
+from filmtone.operators.naive_bayes import doc_term_counts, row_term_counts
 from filmtone.plans import experiments, training
 
 DOC_SCHEMA = "file_name string, line_no long, doc_id long, tokens array<string>, label double"
@@ -90,3 +91,12 @@ def test_stored_vocabulary_comes_from_the_counts(spark, sf001, tmp_path, monkeyp
     monkeypatch.setattr(features, "vocabulary", None)  # it would read all reviews again
     version, _ = experiments.train_and_store(spark, sf001, str(tmp_path))
     assert sorted(spark.read.parquet(f"{version}/vocabulary").collect()) == sorted(expected)
+
+
+def test_terms_are_counted_within_rows(spark):
+    docs = spark.createDataFrame([(1, ["b", "a", "b", "", "b"]), (2, []), (3, None), (4, ["é"] * 3), (None, ["x"])],
+                                 "post_id long, tokens array<string>")
+    counts = row_term_counts(docs, ["post_id"])
+    assert counts.schema.simpleString() == doc_term_counts(docs, ["post_id"]).schema.simpleString()
+    assert set(map(tuple, counts.collect())) == set(map(tuple, doc_term_counts(docs, ["post_id"]).collect()))
+    assert "Aggregate" not in counts._jdf.queryExecution().executedPlan().toString()
