@@ -253,13 +253,16 @@ def oov_terms_top(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame
 
 
 def approx_tag_reach(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct authors per tracked movie and UTC day, estimated with HyperLogLog++."""
+    """Distinct authors per tracked movie and UTC day, estimated with HyperLogLog sketches.
+
+    A sketch grows with its authors, so the many days with few posts take little memory.
+    """
     posts = _posts(spark, base_dir).select("post_id", "user_id", "created_at", "text")
     pairs = (tag_matches(posts, tracked_tags(spark, base_dir))
              .select("post_id", "item_id", "user_id", "created_at").distinct())
     return (pairs.groupBy(utc_day(F.col("created_at")).alias("day"), "item_id")
-            .agg(F.count_distinct("post_id").alias("n_posts"),
-                 F.approx_count_distinct("user_id", 0.01).cast("double").alias("approx_users")))
+            .agg(F.count("post_id").alias("n_posts"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).cast("double").alias("approx_users")))
 
 
 def late_posts(spark: SparkSession, base_dir: str,

@@ -72,3 +72,17 @@ def test_corrected_shares_follow_each_movies_posts(spark):
     posts = spark.createDataFrame([(m, p) for m in chances for p in chances[m]], "item_id string, p array<double>")
     start = spark.createDataFrame([(m, prior, prior) for m in chances], "item_id string, prior array<double>, s array<double>")
     assert {r.item_id: r.s for r in reception.corrected_shares(posts, start, 3, 7).collect()} == expected
+
+
+def test_reach_of_many_days_takes_no_full_table_of_registers_each(spark, tmp_path):
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    posts = [(i, start + dt.timedelta(days=i % 2), start, i % 7 if i % 2 else i, "en", "#film", None) for i in range(4000)]  # made up
+    spark.createDataFrame(posts, "post_id long, created_at timestamp, received_at timestamp, user_id long, lang string, "
+                                 "text string, in_reply_to long").write.parquet(f"{tmp_path}/posts.parquet")
+    spark.createDataFrame([(1, "film", "m", "Film", start.date(), start, None)],
+                          "tag_id long, tag string, item_id string, movie_title string, premiere date, track_from timestamp, "
+                          "track_to timestamp").write.parquet(f"{tmp_path}/tracked_tags.parquet")
+    reach = social.approx_tag_reach(spark, str(tmp_path))
+    found = {r.day.day: (r.n_posts, r.approx_users) for r in reach.collect()}
+    assert found == {1: (2000, pytest.approx(2000, rel=0.05)), 2: (2000, 7)}
+    assert "approx_count_distinct" not in reach._jdf.queryExecution().executedPlan().toString()
