@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filmtone.functions import text as T
-from filmtone.operators.naive_bayes import NaiveBayesModel, doc_term_counts
+from filmtone.operators.naive_bayes import NaiveBayesModel, doc_term_counts, row_term_counts
 from filmtone.operators.ranking import top_k, top_k_per_group
 from filmtone.operators.threads import thread_depths
 from filmtone.plans import training
@@ -229,7 +229,7 @@ def post_vocabulary_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     vocab = stored(training._docs(spark, base_dir).select(F.explode("tokens").alias("term"))
                    .distinct().withColumn("_known", F.lit(True)), "vocabulary")
     posts = tables.post_documents(_posts(spark, base_dir).select("post_id", "lang", "text"))
-    terms = doc_term_counts(posts, ["post_id"], keep_cols=["lang"])
+    terms = row_term_counts(posts, ["post_id", "lang"])
     per_post = (terms.join(vocab, "term", "left").groupBy("post_id", "lang")
                 .agg(F.sum("tf").alias("n_tokens"),
                      F.sum(F.when(F.col("_known"), F.col("tf")).otherwise(0)).alias("n_known")))
