@@ -54,15 +54,21 @@ def corrected_shares(posts: DataFrame, shares: DataFrame, n_classes: int, rounds
     frequent as ``shares`` (item_id, prior, s) says in ``prior``; ``s`` is where the shares start.  A round is a
     join and an aggregate.  A few rounds at a time make one job, whose small result is written.
     """
-    weights = F.zip_with("p", F.zip_with("s", "prior", lambda s, prior: s / prior), lambda p, ratio: p * ratio)
-    total = F.aggregate("w", F.lit(0.0), lambda acc, w: acc + w)
+    places = range(n_classes)
+    # A column for each class, as Spark compiles sums of columns, but no functions of an array's items.
+    priors, parts, chances = ([f"_{name}_{i}" for i in places] for name in ("prior", "s", "p"))
+    split = lambda name, columns: [F.get(name, F.lit(i)).alias(c) for i, c in enumerate(columns)]
+    posts = posts.select("item_id", *split("p", chances))
+    shares = shares.select("item_id", *split("prior", priors), *split("s", parts))
+    weights = [F.col(p) * (F.col(s) / F.col(prior)) for p, s, prior in zip(chances, parts, priors)]
+    total = sum(map(F.col, chances), F.lit(0.0))
     for done in range(1, rounds + 1):
-        weighted = posts.join(shares, "item_id").select("item_id", "prior", weights.alias("w")).withColumn("_total", total)
-        shares = weighted.groupBy("item_id", "prior").agg(
-            F.array(*[F.avg(F.get("w", F.lit(i)) / F.col("_total")) for i in range(n_classes)]).alias("s"))
+        weighted = posts.join(shares, "item_id").select("item_id", *priors, *[w.alias(c) for w, c in zip(weights, chances)])
+        shares = weighted.withColumn("_total", total).groupBy("item_id", *priors).agg(
+            *[F.avg(F.col(w) / F.col("_total")).alias(s) for w, s in zip(chances, parts)])
         if done % ROUNDS_PER_JOB == 0 or done == rounds:
             shares = stored(shares, "class_shares")
-    return shares.select("item_id", "s")
+    return shares.select("item_id", F.array(*parts).cast("array<double>").alias("s"))
 
 
 def corrected_reception(spark: SparkSession, base_dir: str, rounds: int = 100) -> DataFrame:

@@ -86,3 +86,12 @@ def test_reach_of_many_days_takes_no_full_table_of_registers_each(spark, tmp_pat
     found = {r.day.day: (r.n_posts, r.approx_users) for r in reach.collect()}
     assert found == {1: (2000, pytest.approx(2000, rel=0.05)), 2: (2000, 7)}
     assert "approx_count_distinct" not in reach._jdf.queryExecution().executedPlan().toString()
+
+
+def test_shares_are_fitted_by_compiled_columns(spark, monkeypatch):
+    posts = spark.createDataFrame([("m", [0.4, 0.6])], "item_id string, p array<double>")
+    start = spark.createDataFrame([("m", [0.5, 0.5], [0.5, 0.5])], "item_id string, prior array<double>, s array<double>")
+    plans = []
+    monkeypatch.setattr(reception, "stored", lambda df, name: plans.append(df._jdf.queryExecution().toString()) or df)
+    reception.corrected_shares(posts, start, 2, 2)
+    assert plans and not any("lambdafunction" in plan for plan in plans)
