@@ -1,12 +1,14 @@
 """Phrases whose words stand together much more often than chance would have it.
 
 A phrase is frequent in the corpus only if it is frequent, in proportion, in at
-least one part of it.  So each task first finds all phrases that reach their share
-of the limit in its own part.  Together they are the candidates, and a second
-reading counts these, and nothing else, in the whole corpus.  No task holds more
-than a part's words, and what is shuffled are counts per part.  With a fixed limit
-the share of a part falls as the corpus grows, and more candidates are counted for
-nothing: raise ``min_count`` with the corpus.
+least one part of it.  So the phrases that reach their share of the limit in some
+part are the candidates, and a last reading counts these, and nothing else, in the
+whole corpus.  There are always ``PARTS`` parts, however large the corpus is:
+with more of them, a part's share of a fixed limit would fall to a single
+occurrence, and every phrase would be a candidate.  A part is thus mined by many
+tasks, one length after the other: only phrases whose beginning and end are
+candidates are counted.  No task holds more than a block of words, and what is
+shuffled are counts per block.
 
 Phrases are counted within each language (null: ``und``), in lower case (A-Z), and
 never reach over punctuation or line ends.  Null and empty texts have none.
@@ -16,7 +18,7 @@ Repeated rows count as often as they come.  Phrases are told apart by 64-bit has
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,11 +32,16 @@ from filmtone.session import stored
 from filmtone.sources.tables import read_table
 
 MIN_COUNT, MAX_WORDS, TOP = 100, 5, 2000
-#: Text that a task mines at a time, in bytes.
-PART_BYTES = 24 << 20
+#: Parts of the corpus that are mined on their own.
+PARTS = 2
+#: Text that a task holds at a time, in bytes.
+PART_BYTES = 8 << 20
 #: Candidates are marked in a table of so many bits; when full, it lets more through, which costs time only.
 _TABLE_BITS = 27
 
+#: While parts are mined, keys are cut to so many bits, as they are most of what is shuffled; equal ones let more through.
+_KEY_BITS = 40
+
 _BREAK = np.isin(np.arange(256), list(b".,;:!?\n\v\f\r"))
 _AS_SPACE = np.where(_BREAK, 0x0A, np.arange(256)).astype(np.uint8)
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -46,7 +53,7 @@ def _language_key(lang: str) -> int:
     return int.from_bytes(hashlib.sha256(lang.encode()).digest()[:8], "little")
 
 
-class _Part:
+class _Block:
     """The words of some texts: hash and place of each, and whether no phrase reaches it from before.
 
     ``names`` lists the languages, also those that come later.  ``spelled`` is needed for :meth:`text`.
@@ -58,49 +65,54 @@ class _Part:
     def _keys(self, languages: np.ndarray) -> np.ndarray:
         return np.array(list(map(_language_key, self.names)), np.uint64)[languages]
 
-    def add(self, data: np.ndarray, offsets: np.ndarray, languages: np.ndarray) -> None:
+    def add(self, data: np.ndarray, offsets: np.ndarray, languages: np.ndarray, parts: np.ndarray) -> None:
         words = split_words(_AS_SPACE[data], offsets)
         rows = words.rows
         runs = np.cumsum(_BREAK[data])[words.starts] + rows
         begins = np.diff(runs, prepend=-1) != 0
         spelling = ((words.starts + self.n_bytes).astype(np.int32), (words.ends + self.n_bytes).astype(np.int32), _LOWER[data])
-        self.slices.append((mix(self._keys(languages)[rows] + words.hashes), begins, np.diff(words.bounds), languages,
+        self.slices.append((mix(self._keys(languages)[rows] + words.hashes), begins, np.diff(words.bounds), languages, parts,
                             *(spelling if self.spelled else ())))
         self.n_bytes += len(data)
 
-    def phrases(self, wanted) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """(length, keys, counts, first words) of the phrases that ``wanted(keys, counts)`` keeps.
-
-        A phrase is looked at only if what it begins and ends with was kept.  Length 0 stands for all
-        words of a language.  Can be called once.
-        """
+    def join(self) -> None:
+        """Has to be called once, after all texts were added."""
         columns, joined = list(zip(*self.slices)), []
         self.slices = None
         while columns:
             joined.append(np.concatenate(columns.pop(0)))  # one by one, so that memory never holds all of them twice
-        hashes, begins, n_words, self.languages, *self.spelling = joined
-        del joined
-        self.bounds = np.cumsum(n_words)
-        for language in np.unique(self.languages[n_words > 0]):
-            texts = (self.languages == language) & (n_words > 0)
-            first = self.bounds[texts][:1] - n_words[texts][:1]
-            yield 0, self._keys(np.array([language])), n_words[texts].sum(keepdims=True), first
-        at, keys = np.arange(len(hashes), dtype=np.int32), hashes
+        self.hashes, self.begins, self.n_words, self.languages, self.parts, *self.spelling = joined
+        self.bounds = np.cumsum(self.n_words)
+
+    def totals(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(key, number of words, first word) of each language."""
+        for language in np.unique(self.languages[self.n_words > 0]):
+            texts = (self.languages == language) & (self.n_words > 0)
+            first = self.bounds[texts][:1] - self.n_words[texts][:1]
+            yield self._keys(np.array([language])), self.n_words[texts].sum(keepdims=True), first
+
+    def phrases(self, marked: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(length, keys, first words) of all phrases that begin and end with ``marked`` ones of a word less.
+
+        The arrays are not to be changed, and not to be kept until the next length.
+        """
+        at, keys = np.arange(len(self.hashes), dtype=np.int32), self.hashes
         for length in range(1, MAX_WORDS + 1):
-            kept_words = np.zeros(len(keys), bool)
-            for share in range(8):  # by the first bits of the keys, as sorting takes memory
-                these = np.flatnonzero(keys >> np.uint64(61) == share)
-                these = these[np.argsort(keys[these])]
-                found, first, counts = np.unique(keys[these], return_index=True, return_counts=True)
-                kept = wanted(found, counts)
-                yield length, found[kept], counts[kept], at[these[first[kept]]]
-                kept_words[these[np.repeat(kept, counts)]] = True
-            at, keys = at[kept_words], keys[kept_words]
-            after = np.minimum(at[:-1] + length, len(hashes) - 1)
-            longer = np.flatnonzero((np.diff(at) == 1) & (at[:-1] + length == after) & ~begins[after])
+            yield length, keys, at
+            kept = marked(keys)
+            at, keys = at[kept], keys[kept]
+            after = np.minimum(at[:-1] + length, len(self.hashes) - 1)
+            longer = np.flatnonzero((np.diff(at) == 1) & (at[:-1] + length == after) & ~self.begins[after])
             at, keys, after = at[longer], keys[longer], after[longer]
             keys *= np.uint64(3)
-            keys = mix(keys + hashes[after])
+            keys = mix(keys + self.hashes[after])
+
+    def in_parts(self, keys: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The last bits of the keys, with the part of their text before them."""
+        keys = keys & np.uint64((1 << _KEY_BITS) - 1)
+        for part in range(1, PARTS):
+            keys[np.repeat(self.parts == part, self.n_words)[at]] |= np.uint64(part << _KEY_BITS)
+        return keys
 
     def language(self, first: np.ndarray) -> list[str]:
         return [self.names[i] for i in self.languages[np.searchsorted(self.bounds, first, "right")].tolist()]
@@ -111,65 +123,99 @@ class _Part:
         return b" ".join(data[a:b].tobytes() for a, b in spans).decode()
 
 
-def _parts(batches: Iterator[pa.RecordBatch], spelled: bool) -> Iterator[_Part]:
-    """The texts of a task in parts that are not much larger than PART_BYTES."""
+def _shares(keys: np.ndarray) -> Iterator[np.ndarray]:
+    """Places of the keys by three of their bits, as sorting takes memory."""
+    shares = (keys >> np.uint64(_KEY_BITS - 3)).astype(np.uint8) & 7
+    for share in range(8):
+        yield np.flatnonzero(shares == share)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], spelled: bool) -> Iterator[_Block]:
+    """The texts of a task in blocks of about PART_BYTES."""
     places, names = {}, []
-    part = _Part(names, spelled)
+    block = _Block(names, spelled)
     for batch in batches:
         languages = np.array([places.setdefault(lang, len(places)) for lang in batch["lang"].to_pylist()], np.int32)
         names += list(places)[len(names):]
+        parts = batch["part"].to_numpy().astype(np.uint8)
         for first, data, offsets in text_slices(batch["text"]):
-            part.add(data, offsets, languages[first:first + len(offsets) - 1])
-            if part.n_bytes >= 2 * PART_BYTES:
-                yield part
-                part = _Part(names, spelled)
-    if part.slices:
-        yield part
-
-
-def _candidates(texts: DataFrame, min_count: int, total_bytes: int) -> DataFrame:
-    """(key, lang, length, phrase) of all phrases that reach their share of ``min_count`` in some part."""
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches, spelled=True):
-            enough = -(-min_count * part.n_bytes // total_bytes)
-            for length, keys, _, first in part.phrases(lambda _, counts: counts >= enough):
-                yield pa.RecordBatch.from_pydict({
-                    "key": keys.view(np.int64), "lang": pa.array(part.language(first), pa.string()),
-                    "length": np.full(len(keys), length, np.int32),
-                    "phrase": pa.array([part.text(i, length) for i in first.tolist()], pa.string())})
-
-    found = texts.mapInArrow(scan, "key long, lang string, length int, phrase string")
-    return stored(found.groupBy("key").agg(*[F.first(c).alias(c) for c in ("lang", "length", "phrase")]), "phrases")
-
-
-def _marks(candidates: DataFrame) -> np.ndarray:
-    """A table of bits with one for each candidate, by the lowest bits of its key; of fixed size."""
+            rows = slice(first, first + len(offsets) - 1)
+            block.add(data, offsets, languages[rows], parts[rows])
+            if block.n_bytes >= PART_BYTES:
+                block.join()
+                yield block
+                block = _Block(names, spelled)
+    if block.slices:
+        block.join()
+        yield block
+
+
+def _marked(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    marked = np.empty(len(keys), bool)
+    for first in range(0, len(keys), 1 << 16):  # little by little, to save memory
+        place = keys[first:first + (1 << 16)] & np.uint64((1 << _TABLE_BITS) - 1)
+        marked[first:first + len(place)] = table[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+    return marked
+
+
+def _mark(table: np.ndarray, found: DataFrame) -> None:
+    """Set a bit for each ``key``, by its lowest bits."""
     place = F.col("key").bitwiseAND(F.lit((1 << _TABLE_BITS) - 1)) + 1  # Spark counts bits from 1
-    table = np.zeros(1 << (_TABLE_BITS - 3), np.uint8)
-    runs = candidates.groupBy(F.bitmap_bucket_number(place).alias("run")).agg(
+    runs = found.groupBy(F.bitmap_bucket_number(place).alias("run")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     for row in runs.toLocalIterator():  # 4 KB each
         at = (row.run - 1) * len(row.bits)
-        table[at:at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+        table[at:at + len(row.bits)] |= np.frombuffer(row.bits, np.uint8)
+
+
+def _candidates(texts: DataFrame, min_count: int, part_bytes: dict[int, int]) -> np.ndarray:
+    """A table of bits, of fixed size, with one for each phrase that reaches its share of ``min_count`` in some part."""
+    table, total = np.zeros(1 << (_TABLE_BITS - 3), np.uint8), sum(part_bytes.values()) or 1
+    part = F.shiftright("key", _KEY_BITS)
+    enough = F.coalesce(*[F.when(part == p, F.lit(-(-min_count * size // total))) for p, size in part_bytes.items()], F.lit(1))
+    for wanted in range(1, MAX_WORDS + 1):
+        held = texts.sparkSession.sparkContext.broadcast(table)
+
+        def scan(batches: Iterator[pa.RecordBatch], wanted=wanted, held=held) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches, spelled=False):
+                keys = next(block.in_parts(keys, at) for length, keys, at in block.phrases(lambda keys: _marked(held.value, keys))
+                            if length == wanted)
+                del block  # before the next one is read
+                for these in _shares(keys):
+                    found, counts = np.unique(keys[these], return_counts=True)
+                    yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "f": counts})
+                del keys
+
+        counts = texts.mapInArrow(scan, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
+        _mark(table, counts.where(F.col("f") >= enough))
+        held.destroy()
     return table
 
 
-def _counts(texts: DataFrame, candidates: DataFrame) -> DataFrame:
+def _counts(texts: DataFrame, candidates: np.ndarray) -> DataFrame:
     """(lang, length, phrase, f): how often each candidate occurs."""
-    held = texts.sparkSession.sparkContext.broadcast(_marks(candidates))
+    held = texts.sparkSession.sparkContext.broadcast(candidates)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def marked(keys: np.ndarray, _) -> np.ndarray:
-            place = keys & np.uint64((1 << _TABLE_BITS) - 1)
-            return held.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
-
-        for part in _parts(batches, spelled=False):
-            for _, keys, counts, _ in part.phrases(marked):
-                yield pa.RecordBatch.from_pydict({"key": keys.view(np.int64), "f": counts})
-
-    counts = texts.mapInArrow(scan, "key long, f long").groupBy("key").agg(F.sum("f").alias("f"))
-    return candidates.join(counts, "key").select("lang", "length", "phrase", "f")
+        def rows(length: int, keys: np.ndarray, counts: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({
+                "key": keys.view(np.int64), "f": counts, "lang": pa.array(block.language(first), pa.string()),
+                "length": np.full(len(keys), length, np.int32),
+                "phrase": pa.array([block.text(i, length) for i in first.tolist()], pa.string())})
+
+        for block in _blocks(batches, spelled=True):
+            for total in block.totals():
+                yield rows(0, *total)
+            for length, keys, at in block.phrases(lambda keys: _marked(held.value, keys)):
+                kept = _marked(held.value, keys)
+                keys, at = keys[kept], at[kept]
+                for these in _shares(keys):
+                    found, first, counts = np.unique(keys[these], return_index=True, return_counts=True)
+                    yield rows(length, found, counts, at[these[first]])
+                del kept, keys, at
+
+    found = texts.mapInArrow(scan, "key long, f long, lang string, length int, phrase string")
+    return found.groupBy("key").agg(*[F.first(c).alias(c) for c in ("lang", "length", "phrase")], F.sum("f").alias("f")).drop("key")
 
 
 def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -177,12 +223,12 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT) -> DataFr
 
     The empty phrase, of length 0, has the number of words of its language.
     """
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    total_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, -(-total_bytes // PART_BYTES))
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text",
+                             F.pmod(F.xxhash64("text"), F.lit(PARTS)).cast("int").alias("part"))
+    part_bytes = {row.part: row.size or 0 for row in texts.groupBy("part").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, -(-sum(part_bytes.values()) // PART_BYTES))
     texts = texts.coalesce(tasks)
-    candidates = _candidates(texts, min_count, total_bytes)
-    return _counts(texts, candidates).where(F.col("f") >= min_count)
+    return _counts(texts, _candidates(texts, min_count, part_bytes)).where(F.col("f") >= min_count)
 
 
 def _first_words(n: Column) -> Column:

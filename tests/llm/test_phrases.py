@@ -60,3 +60,15 @@ def test_scores_beyond_64_bits(spark):
     frequent = spark.createDataFrame([("en", 0, "", n), ("en", 1, "a", f), ("en", 1, "b", f + 4), ("en", 2, "a b", f - 9)],
                                      "lang string, length int, phrase string, f long")
     assert phrases.scored_phrases(frequent).select("score").first()[0] == 1000 * (f - 9) * n // (f * (f + 4))
+
+
+def test_rare_phrases_are_no_candidates_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "PART_BYTES", 100)
+    rows = [("en", f"new york w{i} x{i} y{i} z{i}") for i in range(400)]  # made up
+    documents = spark.createDataFrame(rows, "lang string, text string").repartition(40)
+    counted = []
+    monkeypatch.setattr(phrases, "_counts", lambda texts, candidates, count=phrases._counts: counted.append(candidates) or count(texts, candidates))
+    found = phrases.frequent_phrases(documents, min_count=30).where("length > 0")
+    assert {(r.phrase, r.f) for r in found.collect()} == {("new", 400), ("york", 400), ("new york", 400)}
+    n_candidates = counted[0].count() if hasattr(counted[0], "sparkSession") else int(phrases.np.unpackbits(counted[0]).sum())
+    assert n_candidates == 3
